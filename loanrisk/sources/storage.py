@@ -79,6 +79,11 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def is_directory(spark: SparkSession, path: str) -> bool:
+    fs, jpath = _fs_and_path(spark, path)
+    return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
+
+
 def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
     """Numbers of the committed ``<root>/<prefix><n>`` folders (with ``_SUCCESS``)."""
     fs, jpath = _fs_and_path(spark, root)
