@@ -108,12 +108,13 @@ def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 class ScorecardFlow:
     """One modelling run: split, bins, WoE dataset, models and scores, written under ``output_dir``."""
 
-    def __init__(self, spark: SparkSession, tables_dir: str, output_dir: str | None = None, seed: int = 42,
+    def __init__(self, spark: SparkSession, rows: DataFrame, output_dir: str | None = None, seed: int = 42,
                  test_size: float = 0.20, fit_on: str = "train", monotonic: bool = False):
-        self.spark, self.tables_dir, self.seed, self.test_size = spark, tables_dir, seed, test_size
+        """``rows`` are labelled training-set rows (``woe.labelled_training_set``)."""
+        self.spark, self.seed, self.test_size = spark, seed, test_size
         self.fit_on, self.monotonic = fit_on, monotonic
         self.output_dir = output_dir or storage.new_run_dir(spark, "scorecard")
-        self.rows = _labelled(spark, tables_dir)
+        self.rows = rows
         self._split = None
         self._bins = None
 
@@ -179,31 +180,31 @@ class ScorecardFlow:
 
 def fit_woe_bins(spark: SparkSession, tables_dir: str, fit_on: str = "train", output_dir: str | None = None) -> DataFrame:
     """Supervised WoE bins of the seven drivers, fitted on the training rows and saved."""
-    return ScorecardFlow(spark, tables_dir, output_dir, fit_on=fit_on).bins.table
+    return ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir, fit_on=fit_on).bins.table
 
 
 def woe_bin_monotonic(spark: SparkSession, tables_dir: str, fit_on: str = "train", output_dir: str | None = None) -> DataFrame:
     """WoE bins whose WoE is monotone across each numeric feature's bins."""
-    return ScorecardFlow(spark, tables_dir, output_dir, fit_on=fit_on, monotonic=True).bins.table
+    return ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir, fit_on=fit_on, monotonic=True).bins.table
 
 
 def fit_woe_scorecard(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Fit bins, write the WoE-coded dataset as headed CSV and return it as read back."""
-    flow = ScorecardFlow(spark, tables_dir, output_dir)
+    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     flow.write_dataset()
     return flow.dataset()
 
 
 def logistic_pd_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients of the production logistic PD model, which is saved."""
-    flow = ScorecardFlow(spark, tables_dir, output_dir)
+    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     model, features = flow.logistic()
     return models.coefficients(model, features, spark)
 
 
 def boosted_pd_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100) -> DataFrame:
     """Holdout default probabilities of the boosted challenger, which is saved."""
-    flow = ScorecardFlow(spark, tables_dir, output_dir)
+    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     model, features = flow.boosted(trees)
     _, holdout = flow.train_and_holdout()
     scored = models.default_probability(model, holdout, features)
@@ -212,7 +213,7 @@ def boosted_pd_model(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 def train_pd_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100) -> DataFrame:
     """Fit both models on the training rows and compare them on the holdout; writes the table."""
-    flow = ScorecardFlow(spark, tables_dir, output_dir)
+    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     train, holdout = flow.train_and_holdout()
     n_train, n_holdout = train.count(), holdout.count()
     frames = []
@@ -227,7 +228,7 @@ def train_pd_models(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def score_portfolio(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """PDs and points of every modelled loan from the production model."""
-    flow = ScorecardFlow(spark, tables_dir, output_dir)
+    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     model, features = flow.logistic()
     return models.score_portfolio(model, flow.dataset(), features)
 
@@ -235,7 +236,7 @@ def score_portfolio(spark: SparkSession, tables_dir: str, output_dir: str | None
 def score_and_upsert_predictions(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                                  run_date=merges.DEFAULT_RUN_DATE) -> DataFrame:
     """Score every loan, keep each borrower's highest PD and merge it into the predictions."""
-    flow = ScorecardFlow(spark, tables_dir, output_dir)
+    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     model, features = flow.logistic()
     scores = models.score_portfolio(model, flow.dataset(), features)
     source = models.highest_pd_per_borrower(scores)
