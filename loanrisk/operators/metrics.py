@@ -42,10 +42,10 @@ def _summarise(cum: DataFrame) -> DataFrame:
         F.sum("bad").alias("B"),
         # a bad row outranks every good row scored lower; a tie counts one half
         F.sum(F.col("bad").cast("double") * (below + F.col("good").cast("double") / 2.0)).alias("wins"),
-        F.max(F.abs(F.col("cum_bad").cast("double") / b - F.col("cum_good").cast("double") / g)).alias("ks_raw"),
+        F.max(F.abs(F.try_divide(F.col("cum_bad").cast("double"), b) - F.try_divide(F.col("cum_good").cast("double"), g))).alias("ks_raw"),
     )
     valid = (F.col("G") > 0) & (F.col("B") > 0)
-    auc = F.when(valid, F.col("wins") / (F.col("G").cast("double") * F.col("B").cast("double")))
+    auc = F.when(valid, F.try_divide(F.col("wins"), F.col("G").cast("double") * F.col("B").cast("double")))
     return summary.select(
         (F.coalesce(F.col("G"), F.lit(0)) + F.coalesce(F.col("B"), F.lit(0))).cast("long").alias("n_rows"),
         F.coalesce(F.col("B"), F.lit(0)).cast("long").alias("n_bad"),
