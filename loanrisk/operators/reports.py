@@ -184,3 +184,20 @@ def top_borrower_exposures(loans: DataFrame, borrowers: DataFrame, n: int = 20)
         rank.cast("int").alias("exposure_rank"), "borrower_id", "borrower_code", "loans", "total_balance",
         F.try_divide(F.col("total_balance").cast("double"), book.cast("double")).alias("share_of_book"),
     )
+
+
+def macro_vintage_overlay(loans: DataFrame, macro: DataFrame) -> DataFrame:
+    """Per origination quarter: default rate and volume beside the quarter-end macro values.
+
+    The vintage table has one row per quarter and the macro series one row per
+    month, so the join is between two tables bounded by the calendar.
+    """
+    vintages = vintage_default_rates(loans).select("origination_year", "origination_quarter", "loans", "default_rate", "total_amount")
+    quarter_end = macro.filter(F.month("record_date") % 3 == 0).select(
+        F.year("record_date").alias("origination_year"),
+        (F.month("record_date") / 3).cast("int").alias("origination_quarter"),
+        F.col("gdp_growth_pct").cast("double").alias("gdp_growth"),
+        F.col("unemployment_rate_pct").cast("double").alias("unemployment_rate"),
+        F.col("ecb_refi_rate_pct").cast("double").alias("refi_rate"),
+    )
+    return vintages.join(F.broadcast(quarter_end), ["origination_year", "origination_quarter"], "left")

@@ -112,3 +112,9 @@ def approx_distinct_borrowers(spark: SparkSession, tables_dir: str, rsd: float =
         F.count(F.lit(1)).alias("loans"),
         F.approx_count_distinct("borrower_id", rsd).alias("distinct_borrowers"),
     )
+
+
+def macro_vintage_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vintage default rates beside the quarter-end macro series."""
+    t = Tables(spark, tables_dir)
+    return reports.macro_vintage_overlay(t.loans, t.macro_credit)
