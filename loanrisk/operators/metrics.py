@@ -66,7 +66,7 @@ def rank_metrics(rows: DataFrame, score: str = "pd_12m", label: str = "is_defaul
 
 
 def approx_rank_metrics(
-    rows: DataFrame, score: str = "pd_12m", label: str = "is_defaulted", bins: int = 2000, accuracy: int = 20000
+    rows: DataFrame, score: str = "pd_12m", label: str = "is_defaulted", bins: int = 1000, accuracy: int = 10000
 ) -> DataFrame:
     """AUC, Gini and KS from a histogram of at most about ``2 * bins`` score ranges.
 

@@ -71,17 +71,40 @@ def check_required(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def check_unique(tables: dict[str, DataFrame]) -> DataFrame:
-    """Per declared key: key values held by several rows, and the rows holding them."""
+    """Per declared key: key values held by several rows, and the rows holding them.
+
+    All keys of one table are counted in a single pass with grouping sets
+    (one shuffle per table, not per key); rows with a NULL in a key column are
+    left out of that key's groups.
+    """
     frames = []
     for name, df in tables.items():
-        for key in schemas.UNIQUE_KEYS.get(name, []):
-            present = df.filter(reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key]))
-            repeated = present.groupBy(*key).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
-            frames.append(
-                repeated.agg(F.count(F.lit(1)).alias("duplicate_keys"), F.coalesce(F.sum("n"), F.lit(0)).alias("duplicate_rows"))
-                .select(F.lit(name).alias("table_name"), F.lit(",".join(key)).alias("key_columns"),
-                        F.col("duplicate_keys").cast("long"), F.col("duplicate_rows").cast("long"))
+        keys = schemas.UNIQUE_KEYS.get(name, [])
+        if not keys:
+            continue
+        columns = list(dict.fromkeys(c for key in keys for c in key))
+        sets = [[F.col(c) for c in key] for key in keys]
+        counted = df.groupingSets(sets, *columns).agg(
+            F.count(F.lit(1)).alias("n"), F.grouping_id(*columns).alias("_gid")
+        )
+        per_key = []
+        for key in keys:
+            gid = sum(1 << (len(columns) - 1 - i) for i, c in enumerate(columns) if c not in key)
+            present = reduce(lambda a, b: a & b, [F.col(c).isNotNull() for c in key])
+            repeated = (F.col("_gid") == gid) & present & (F.col("n") > 1)
+            per_key.append(F.struct(
+                F.lit(",".join(key)).alias("key_columns"),
+                F.count_if(repeated).alias("duplicate_keys"),
+                F.coalesce(F.sum(F.when(repeated, F.col("n"))), F.lit(0)).alias("duplicate_rows"),
+            ))
+        wide = counted.agg(F.array(*per_key).alias("keys"))
+        frames.append(
+            wide.select(F.explode("keys").alias("k")).select(
+                F.lit(name).alias("table_name"), "k.key_columns",
+                F.col("k.duplicate_keys").cast("long").alias("duplicate_keys"),
+                F.col("k.duplicate_rows").cast("long").alias("duplicate_rows"),
             )
+        )
     return _union(frames)
 
 
