@@ -1,12 +1,15 @@
 """Loan-level joins of loans, borrowers, predictions and ECL snapshots.
 
-Loans are joined to borrowers by ``borrower_id`` with a shuffle join: the
-borrower table grows with the loan book, so it is never force-broadcast. One
-dealer borrower may hold a large share of all loans; adaptive execution splits
-that skewed join partition (``spark.sql.adaptive.skewJoin.enabled``).
+Borrower-level tables (borrowers, current predictions) are joined with each
+other first, so the loan-sized side is shuffled once, by ``borrower_id``,
+instead of once per dimension key. The join to borrowers is a shuffle join:
+the borrower table grows with the loan book, so it is never force-broadcast
+(Catalyst broadcasts it only when its size estimate is under the threshold).
+One dealer borrower may hold a large share of all loans; adaptive execution
+splits that skewed join partition (``spark.sql.adaptive.skewJoin.enabled``).
 Predictions are first reduced to one row per exact borrower code with an
-aggregate (partial aggregation, no hot-key window), so the later join cannot
-multiply loans.
+aggregate (partial aggregation, no hot-key window), so no join multiplies
+loans.
 """
 
 from __future__ import annotations
@@ -50,10 +53,9 @@ def ecl_inputs(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame) -
         "loan_id", "loan_code", "borrower_id", "loan_amount", "current_balance",
         "collateral_value", "days_past_due", "is_defaulted",
     )
-    p = current_predictions(predictions)
+    scored = b.join(current_predictions(predictions), "borrower_code")
     return (
-        l.join(b, "borrower_id")
-        .join(p, "borrower_code")
+        l.join(scored, "borrower_id")
         .select(
             "loan_id", "loan_code", "borrower_code", "annual_income", "credit_score_bureau",
             "loan_amount", "current_balance", "collateral_value", "days_past_due", "is_defaulted",
@@ -66,12 +68,8 @@ def unscored_loans(loans: DataFrame, borrowers: DataFrame, predictions: DataFram
     """Loans with a known borrower whose code has no stored prediction."""
     b = borrowers.select("borrower_id", "borrower_code")
     l = loans.select("loan_id", "loan_code", "borrower_id", "current_balance")
-    codes = predictions.select("borrower_code")
-    return (
-        l.join(b, "borrower_id")
-        .join(codes, "borrower_code", "left_anti")
-        .select("loan_id", "loan_code", "borrower_id", "borrower_code", "current_balance")
-    )
+    unscored = b.join(predictions.select("borrower_code"), "borrower_code", "left_anti")
+    return l.join(unscored, "borrower_id").select("loan_id", "loan_code", "borrower_id", "borrower_code", "current_balance")
 
 
 def portfolio_overview(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -85,11 +83,10 @@ def portfolio_overview(loans: DataFrame, borrowers: DataFrame, predictions: Data
         "loan_id", "loan_code", "borrower_id", *LOAN_FEATURES, "term_months", "collateral_value",
         F.col("current_balance").alias("ead"), "days_past_due", "is_defaulted",
     )
-    p = current_predictions(predictions)
+    scored = b.join(current_predictions(predictions), "borrower_code", "left")
     e = snapshot.filter(F.col("loan_id").isNotNull()).select("loan_id", "ifrs9_stage", "lgd", "ecl_amount")
     return (
-        l.join(b, "borrower_id")
-        .join(p, "borrower_code", "left")
+        l.join(scored, "borrower_id")
         .join(e, "loan_id", "left")
         .select(
             "loan_id", "loan_code", "borrower_code", *BORROWER_FEATURES, *LOAN_FEATURES, "term_months",
@@ -107,11 +104,11 @@ def impaired_exposures(snapshot: DataFrame, loans: DataFrame, borrowers: DataFra
     )
     l = loans.select("loan_id", "loan_code", "borrower_id", "days_past_due")
     b = borrowers.select("borrower_id", "borrower_code", "employment_status")
-    p = current_predictions(predictions, ["scorecard_points"])
+    p = current_predictions(predictions, ["scorecard_points"]).select("borrower_code", "scorecard_points")
+    scored = b.join(p, "borrower_code", "left")
     return (
         e.join(l, "loan_id")
-        .join(b, "borrower_id")
-        .join(p.select("borrower_code", "scorecard_points"), "borrower_code", "left")
+        .join(scored, "borrower_id")
         .select(
             "loan_id", "loan_code", "borrower_code", "employment_status", "ifrs9_stage",
             "days_past_due", "scorecard_points", "ead", "pd_12m", "lgd", "ecl_amount",

@@ -54,6 +54,18 @@ def test_provision_rerun_leaves_one_snapshot(spark, sf001, out_dir):
     assert b.select("ecl_id").distinct().count() == len(a)
 
 
+def test_stratified_split_matches_brute_force(spark, sf001):
+    split = {r.loan_id: r.in_holdout for r in scorecard.stratified_split(spark, sf001).collect()}
+    rows = woe.labelled_training_set(read_table(spark, sf001, "loans"), read_table(spark, sf001, "borrowers"))
+    hashed = rows.select("loan_id", "is_defaulted", F.xxhash64(F.lit(42), "loan_id").alias("h")).collect()
+    want = {}
+    for cls in (0, 1):
+        members = sorted((r.h, r.loan_id) for r in hashed if r.is_defaulted == cls)
+        k = int(0.2 * len(members) + 0.5)
+        want.update({lid: i < k for i, (_, lid) in enumerate(members)})
+    assert split == want
+
+
 def test_haircut_sensitivity_laws(spark, sf001):
     rows = provisioning.haircut_sensitivity(spark, sf001).collect()
     by_stage = {}
