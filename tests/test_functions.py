@@ -2,8 +2,6 @@
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from loanrisk.functions import risk
 
 
@@ -79,4 +77,3 @@ def test_lifetime_pd_at_least_12m(spark):
     got = spark.createDataFrame([(i / 100,) for i in range(101)], "p double").select(
         "p", risk.lifetime_pd("p", 3).alias("lt")).collect()
     assert all(r.lt >= r.p - 1e-15 for r in got)
-    assert F is not None

@@ -219,3 +219,27 @@ def test_streaming_ecl_summary_survives_restart(spark, sf001, out_dir):
     expected = reporting.dedupe_ecl_snapshots(spark, sf001).groupBy("calc_date", "ifrs9_stage").agg(
         F.count(F.lit(1)).alias("loan_count"), F.sum("ead").alias("total_ead"), F.sum("ecl_amount").alias("total_ecl"))
     assert _rows(job.summary()) == _rows(expected)
+
+
+def test_approximate_quantiles_within_rank_bound(spark, sf001):
+    rows = scorecard.training_set(spark, sf001)
+    got = scorecard.approx_feature_quantiles(spark, sf001).collect()
+    values = {f: sorted(float(r[f]) for r in rows.select(f).collect() if r[f] is not None) for f in woe.NUMERIC_FEATURES}
+    last = {}
+    for r in got:
+        vs = values[r.feature]
+        n = len(vs)
+        target = int(np.ceil(r.q * n))
+        lo = vs.index(r.value) + 1
+        hi = n - vs[::-1].index(r.value)
+        assert lo - 0.001 * n <= target <= hi + 0.001 * n
+        assert r.value >= last.get(r.feature, -np.inf)
+        last[r.feature] = r.value
+    assert len(got) == 6 * 49
+
+
+def test_approximate_distinct_borrowers(spark, sf001):
+    loans = read_table(spark, sf001, "loans")
+    exact = {r.y: r.n for r in loans.groupBy(F.year("origination_date").alias("y")).agg(F.countDistinct("borrower_id").alias("n")).collect()}
+    for r in reporting.approx_distinct_borrowers(spark, sf001).collect():
+        assert abs(r.distinct_borrowers - exact[r.origination_year]) <= 0.05 * exact[r.origination_year]

@@ -82,3 +82,29 @@ def test_stratified_split_counts_and_stability(spark):
     bads = [i for i, _ in rows if i % 13 == 0 and i <= 2000]
     assert sum(a[i] for i in bads) == round(0.2 * len(bads) + 1e-9)
     assert sum(a[i] for i in a if i % 13) == int(0.2 * (2000 - len(bads)) + 0.5)
+
+
+def test_conform_table_rounds_and_fills(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from loanrisk.sources.conform import conform_table
+
+    rows = spark.createDataFrame(
+        [("L1", 1.005, None, None), ("L2", -2.675, 5, 1)],
+        "loan_code string, loan_amount double, days_past_due int, is_defaulted int",
+    )
+    out = {r.loan_code: r for r in conform_table(rows, "loans", dt.datetime(2025, 12, 31)).collect()}
+    assert out["L1"].loan_amount == Decimal("1.01") and out["L2"].loan_amount == Decimal("-2.68")
+    assert (out["L1"].days_past_due, out["L1"].is_defaulted) == (0, 0)
+    assert (out["L2"].days_past_due, out["L2"].is_defaulted) == (5, 1)
+    assert out["L1"].created_at == dt.datetime(2025, 12, 31) and out["L1"].loan_id is None
+
+
+def test_woe_columns_fallback(spark):
+    from loanrisk.operators.models import woe_columns
+
+    with_woe = spark.createDataFrame([(1, "B", 0, 0.1, 0.2)], "loan_id long, borrower_code string, is_defaulted int, a_woe double, b_woe double")
+    assert woe_columns(with_woe) == ["a_woe", "b_woe"]
+    plain = spark.createDataFrame([(1, "B", 0, 0.1, 0.2)], "loan_id long, borrower_code string, is_defaulted int, a double, b double")
+    assert woe_columns(plain) == ["a", "b"]
