@@ -108,3 +108,19 @@ def test_woe_columns_fallback(spark):
     assert woe_columns(with_woe) == ["a_woe", "b_woe"]
     plain = spark.createDataFrame([(1, "B", 0, 0.1, 0.2)], "loan_id long, borrower_code string, is_defaulted int, a double, b double")
     assert woe_columns(plain) == ["a", "b"]
+
+
+@pytest.mark.parametrize("band", [0.0, 0.002, 0.3])
+@pytest.mark.parametrize("sizes", [(7, 3), (1, 1), (200, 0), (50, 2)])
+def test_stratified_split_small_classes_match_brute_force(spark, band, sizes):
+    goods, bads = sizes
+    rows = [(i, 0) for i in range(1, goods + 1)] + [(1000 + i, 1) for i in range(1, bads + 1)]
+    df = spark.createDataFrame(rows, "loan_id long, is_defaulted int")
+    got = {r.loan_id: r.in_holdout for r in models.stratified_split(df, band=band).collect()}
+    hashed = df.select("loan_id", "is_defaulted", F.xxhash64(F.lit(42), "loan_id").alias("h")).collect()
+    want = {}
+    for cls in (0, 1):
+        members = sorted((r.h, r.loan_id) for r in hashed if r.is_defaulted == cls)
+        k = int(0.2 * len(members) + 0.5)
+        want.update({lid: i < k for i, (_, lid) in enumerate(members)})
+    assert got == want
