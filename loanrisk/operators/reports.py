@@ -201,3 +201,41 @@ def macro_vintage_overlay(loans: DataFrame, macro: DataFrame) -> DataFrame:
         F.col("ecb_refi_rate_pct").cast("double").alias("refi_rate"),
     )
     return vintages.join(F.broadcast(quarter_end), ["origination_year", "origination_quarter"], "left")
+
+
+def pd_backtest(inputs: DataFrame, z: float = 1.96) -> DataFrame:
+    """Per points band: observed defaults against the interval the stored PDs imply.
+
+    With independent defaults, the number of defaults in a band has mean
+    ``sum(pd)`` and variance ``sum(pd * (1 - pd))``; the band passes when the
+    observed count lies within ``z`` standard deviations of the mean.
+    """
+    labelled = inputs.filter(F.col("pd_12m").isNotNull() & F.col("is_defaulted").isin(0, 1))
+    pd = F.col("pd_12m").cast("double")
+    agg = labelled.groupBy(risk.score_band("scorecard_points").alias("score_band")).agg(
+        F.count(F.lit(1)).alias("loans"),
+        F.sum(pd).alias("expected_defaults"),
+        F.count_if(F.col("is_defaulted") == 1).alias("observed_defaults"),
+        F.sum(pd * (F.lit(1.0) - pd)).alias("_var"),
+    )
+    spread = F.lit(float(z)) * F.sqrt(F.greatest(F.col("_var"), F.lit(0.0)))
+    return agg.select(
+        "score_band", "loans", "expected_defaults", "observed_defaults",
+        (F.col("expected_defaults") - spread).alias("lower_bound"),
+        (F.col("expected_defaults") + spread).alias("upper_bound"),
+        F.col("observed_defaults").between(F.col("expected_defaults") - spread, F.col("expected_defaults") + spread).alias("within_interval"),
+    )
+
+
+def stage_transition_rates(migration: DataFrame) -> DataFrame:
+    """Stage migration as the share of each starting stage's loans, with the provision change.
+
+    ``migration`` has one row per (from_stage, to_stage); the per-stage totals
+    window covers those few rows.
+    """
+    per_from = Window.partitionBy("from_stage")
+    return migration.select(
+        "from_stage", "to_stage", "loans",
+        (F.col("loans") / F.sum("loans").over(per_from)).alias("transition_rate"),
+        (F.col("ecl_to") - F.col("ecl_from")).cast("decimal(23,2)").alias("ecl_change"),
+    )

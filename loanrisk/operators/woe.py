@@ -87,11 +87,11 @@ def information_value(rows: DataFrame, features: list[str] = RAW_FEATURES, label
     log_ratio = F.log(g) - F.log(b)
     per_feature = groups.groupBy("feature").agg(
         F.sum(g).alias("G"), F.sum(b).alias("B"),
-        F.sum(g * log_ratio).alias("S1"), F.sum(b * log_ratio).alias("S2"),
+        F.sum(g * log_ratio).alias("good_log_sum"), F.sum(b * log_ratio).alias("bad_log_sum"),
     )
     return per_feature.select(
         F.col("feature").alias("feature_name"),
-        (F.col("S1") / F.col("G") - F.col("S2") / F.col("B")).alias("information_value"),
+        (F.col("good_log_sum") / F.col("G") - F.col("bad_log_sum") / F.col("B")).alias("information_value"),
     )
 
 

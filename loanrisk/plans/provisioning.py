@@ -100,3 +100,8 @@ def haircut_sensitivity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted against observed default rates per points band."""
     return reports.calibration_table(ecl_inputs(spark, tables_dir))
+
+
+def pd_backtest(spark: SparkSession, tables_dir: str, z: float = 1.96) -> DataFrame:
+    """Observed defaults per points band against the interval the stored PDs imply."""
+    return reports.pd_backtest(ecl_inputs(spark, tables_dir), z)

@@ -118,3 +118,8 @@ def macro_vintage_overlay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vintage default rates beside the quarter-end macro series."""
     t = Tables(spark, tables_dir)
     return reports.macro_vintage_overlay(t.loans, t.macro_credit)
+
+
+def stage_transition_rates(spark: SparkSession, tables_dir: str, from_date="2025-10-31", to_date="2025-11-30") -> DataFrame:
+    """Stage migration between two snapshots as transition rates with the provision change."""
+    return reports.stage_transition_rates(snapshots.stage_migration(Tables(spark, tables_dir).ecl_history, from_date, to_date))
