@@ -61,19 +61,21 @@ def provision_ecl(
 ) -> DataFrame:
     """Provision every scored loan and replace the stored ECL table with this snapshot.
 
-    Writes ``ecl_impairment`` (partitioned by ``calc_date``, replaced as a
-    whole), ``staging_report`` and ``top_exposures_report`` under
-    ``output_dir`` and returns the stored snapshot. The provisioned rows are
-    written once and both workbook tables are computed from the stored copy.
+    Under ``output_dir``, ``ecl_impairment`` is a versioned table (partitioned
+    by ``calc_date``): this run's snapshot becomes its current version, so a
+    rerun leaves one current snapshot. ``staging_report`` and
+    ``top_exposures_report`` are versioned the same way. The provisioned rows
+    are written once and both workbook tables are computed from that copy.
+    Returns the current snapshot.
     """
     output_dir = output_dir or storage.new_run_dir(spark, "provision_ecl")
     provisioned = provisioned_loans(spark, tables_dir, as_of=as_of, haircut=haircut)
-    stored = storage.write_parquet(provisioned, f"{output_dir}/_provisioned")
-    snapshot = storage.write_parquet(
+    stored = storage.write_version(provisioned, f"{output_dir}/_provisioned")
+    snapshot = storage.write_version(
         impairment.ecl_snapshot(stored), f"{output_dir}/ecl_impairment", partition_by=["calc_date"]
     )
-    storage.write_parquet(impairment.staging_report(impairment.staging_summary(stored)), f"{output_dir}/staging_report")
-    storage.write_parquet(impairment.top_exposures_report(stored), f"{output_dir}/top_exposures_report")
+    storage.write_version(impairment.staging_report(impairment.staging_summary(stored)), f"{output_dir}/staging_report")
+    storage.write_version(impairment.top_exposures_report(stored), f"{output_dir}/top_exposures_report")
     return snapshot.select(*impairment.SNAPSHOT_COLUMNS)
 
 

@@ -117,6 +117,7 @@ class ScorecardFlow:
         self.rows = rows
         self._split = None
         self._bins = None
+        self._models = {}
 
     @property
     def split(self) -> DataFrame:
@@ -164,18 +165,24 @@ class ScorecardFlow:
         return flagged.filter(~F.col("in_holdout")).drop("in_holdout"), flagged.filter(F.col("in_holdout")).drop("in_holdout")
 
     def logistic(self):
-        train, _ = self.train_and_holdout()
-        features = models.woe_columns(train)
-        model = models.fit_logistic(train, features)
-        model.write().overwrite().save(f"{self.output_dir}/models/logistic")
-        return model, features
+        """The production model, fitted once per flow and saved under ``models/logistic``."""
+        if "logistic" not in self._models:
+            train, _ = self.train_and_holdout()
+            features = models.woe_columns(train)
+            model = models.fit_logistic(train, features)
+            model.save(f"{self.output_dir}/models/logistic")
+            self._models["logistic"] = (model, features)
+        return self._models["logistic"]
 
     def boosted(self, trees: int = 100):
-        train, _ = self.train_and_holdout()
-        features = models.woe_columns(train)
-        model = models.fit_boosted(train, features, trees=trees, seed=self.seed)
-        model.write().overwrite().save(f"{self.output_dir}/models/boosted")
-        return model, features
+        """The challenger, fitted once per flow and saved under ``models/boosted``."""
+        if "boosted" not in self._models:
+            train, _ = self.train_and_holdout()
+            features = models.woe_columns(train)
+            model = models.fit_boosted(train, features, trees=trees, seed=self.seed)
+            model.save(f"{self.output_dir}/models/boosted")
+            self._models["boosted"] = (model, features)
+        return self._models["boosted"]
 
 
 def fit_woe_bins(spark: SparkSession, tables_dir: str, fit_on: str = "train", output_dir: str | None = None) -> DataFrame:

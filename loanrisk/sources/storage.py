@@ -2,9 +2,12 @@
 
 Every job writes into the shared folder named by the session's
 ``spark.checkpoint.dir`` (the cluster-wide location for lineage cuts and
-intermediate tables). Each run gets its own sub-folder, so a job never
-overwrites a path it is still reading and never deletes anything it did not
-create in the same run.
+intermediate tables). Each run gets its own sub-folder by default. Writes
+never replace an existing folder: a plain table write fails if its target
+exists, and a table that a job must replace (the ECL snapshot) is versioned,
+each run adding the next ``v=<n>`` folder and readers taking the latest
+committed one. So a job never deletes what an earlier run wrote and never
+overwrites a path it is still reading.
 """
 
 from __future__ import annotations
@@ -42,22 +45,42 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as a Parquet table at ``path`` and return it read back.
+    """Write ``df`` as a new Parquet table at ``path`` and return it read back.
 
-    The write replaces the folder as a whole (a committed job output), so a
-    rerun for the same target leaves exactly one copy of the data. Reading
-    back cuts the lineage: later steps start from the stored table.
+    The write is one committed job output and fails if ``path`` exists.
+    Reading back cuts the lineage: later steps start from the stored table.
     """
-    writer = df.write.mode("overwrite")
+    writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path).select(*df.columns)
 
 
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
+    """Replace a versioned table: write ``df`` as the next ``<root>/v=<n>`` and return it.
+
+    Earlier versions stay in place as history; ``read_current`` returns the
+    newest committed one.
+    """
+    spark = df.sparkSession
+    versions = committed_versions(spark, root)
+    number = (versions[-1] + 1) if versions else 1
+    return write_parquet(df, f"{root.rstrip('/')}/v={number}", partition_by)
+
+
+def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
+    """The newest committed version of a versioned table."""
+    versions = committed_versions(spark, root)
+    if not versions:
+        raise FileNotFoundError(f"no committed version under {root}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+
+
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files with no row index; errors propagate."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write ``df`` as headed CSV files with no row index; fails if ``path`` exists."""
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

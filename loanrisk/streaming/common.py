@@ -1,10 +1,10 @@
 """Shared pieces of the streaming jobs.
 
-Micro-batch outputs are written to ``<root>/epoch=<id>`` with overwrite. A
-micro-batch that is replayed after a stop reads the same input files (the
-file source logs them per batch) and rewrites the same folder, so every
-epoch is applied exactly once. Readers treat the folder as a log and reduce
-it with an aggregate.
+Micro-batch outputs are written to ``<root>/epoch=<id>``. A micro-batch that
+is replayed after a stop reads the same input files (the file source logs
+them per batch), so its output is the same: a committed epoch is skipped and
+an interrupted one written again, and every epoch is applied exactly once.
+Readers treat the folder as a log and reduce it with an aggregate.
 """
 
 from __future__ import annotations
@@ -24,8 +24,16 @@ def epoch_path(root: str, epoch_id: int) -> str:
 
 
 def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
-    """Write one micro-batch's rows; the epoch is carried by the folder name."""
-    df.drop("epoch").write.mode("overwrite").parquet(epoch_path(root, epoch_id))
+    """Write one micro-batch's rows; the epoch is carried by the folder name.
+
+    A replayed epoch that was already committed is skipped (its content is the
+    same); an uncommitted folder of the same epoch, left by an interrupted
+    attempt of this stream, is written over.
+    """
+    path = epoch_path(root, epoch_id)
+    if storage.path_exists(df.sparkSession, f"{path}/_SUCCESS"):
+        return
+    df.drop("epoch").write.mode("overwrite").parquet(path)
 
 
 def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:

@@ -22,7 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanrisk.sources import schemas, storage
 from loanrisk.sources.tables import table_path
-from loanrisk.streaming.common import epoch_path, file_stream, run_to_end
+from loanrisk.streaming.common import epoch_path, file_stream, run_to_end, write_epoch
 
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("calc_date", T.DateType()), T.StructField("ifrs9_stage", T.IntegerType()),
@@ -96,7 +96,7 @@ class EclSummaryStream:
                  F.sum("total_ecl").cast("decimal(22,2)").alias("total_ecl"))
             .filter(F.col("loan_count") != 0)
         )
-        merged.select(*SUMMARY_SCHEMA.names).write.mode("overwrite").parquet(epoch_path(self.summary_dir, epoch_id))
+        write_epoch(merged.select(*SUMMARY_SCHEMA.names), self.summary_dir, epoch_id)
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
         storage.ensure_checkpoint_dir(self.spark)

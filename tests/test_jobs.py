@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from loanrisk.operators import models, woe
 from loanrisk.plans import loading, provisioning, reporting, scorecard
 from loanrisk.plans.run import VIEW_NAMES, publish_reporting_views
+from loanrisk.sources import storage
 from loanrisk.sources.tables import read_table
 from loanrisk.streaming.ecl_summary import EclSummaryStream
 from loanrisk.streaming.loan_intake import LoanIntake
@@ -48,9 +49,9 @@ def test_provision_rerun_leaves_one_snapshot(spark, sf001, out_dir):
     a = _rows(provisioning.provision_ecl(spark, sf001, out_dir))
     b = provisioning.provision_ecl(spark, sf001, out_dir)
     assert a == _rows(b)
-    assert spark.read.parquet(f"{out_dir}/ecl_impairment").count() == len(a)
-    assert spark.read.parquet(f"{out_dir}/staging_report").count() == 3
-    assert spark.read.parquet(f"{out_dir}/top_exposures_report").count() == 50
+    assert storage.read_current(spark, f"{out_dir}/ecl_impairment").count() == len(a)
+    assert storage.read_current(spark, f"{out_dir}/staging_report").count() == 3
+    assert storage.read_current(spark, f"{out_dir}/top_exposures_report").count() == 50
     assert b.select("ecl_id").distinct().count() == len(a)
 
 
