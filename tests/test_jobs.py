@@ -244,3 +244,18 @@ def test_approximate_distinct_borrowers(spark, sf001):
     exact = {r.y: r.n for r in loans.groupBy(F.year("origination_date").alias("y")).agg(F.countDistinct("borrower_id").alias("n")).collect()}
     for r in reporting.approx_distinct_borrowers(spark, sf001).collect():
         assert abs(r.distinct_borrowers - exact[r.origination_year]) <= 0.05 * exact[r.origination_year]
+
+
+def test_full_run_writes_consistent_tables(spark, sf0001, out_dir):
+    from loanrisk.plans.run import credit_risk_run
+
+    counts = {r.table_name: r.row_count for r in credit_risk_run(spark, sf0001, out_dir, trees=10).collect()}
+    assert counts["staging_report"] == len({r.ifrs9_stage for r in spark.read.parquet(f"{out_dir}/ecl_impairment").collect()})
+    assert counts["model_comparison"] == 2
+    report = spark.read.parquet(f"{out_dir}/quality_report")
+    unique = {(r.table_name, r.columns): r.violations for r in report.filter("check = 'unique'").collect()}
+    for key in [("loans", "loan_id"), ("loans", "loan_code"), ("predictions", "pred_id"), ("predictions", "borrower_code"),
+                ("ecl_history", "loan_id,calc_date"), ("feature_iv", "iv_id"), ("feature_iv", "feature_name")]:
+        assert unique[key] == 0, key
+    loans = spark.read.parquet(f"{out_dir}/loans")
+    assert loans.count() == counts["loans"] > read_table(spark, sf0001, "loans").count()
