@@ -6,7 +6,9 @@ instead of once per dimension key. The join to borrowers is a shuffle join:
 the borrower table grows with the loan book, so it is never force-broadcast
 (Catalyst broadcasts it only when its size estimate is under the threshold).
 One dealer borrower may hold a large share of all loans; adaptive execution
-splits that skewed join partition (``spark.sql.adaptive.skewJoin.enabled``).
+splits that skewed join partition (``spark.sql.adaptive.skewJoin.enabled``),
+and with the session setting ``loanrisk.hotKeyShare`` the loan join also
+splits hot borrowers explicitly (``skew.join_splitting_hot_keys``).
 Predictions are first reduced to one row per exact borrower code with an
 aggregate (partial aggregation, no hot-key window), so no join multiplies
 loans.
@@ -18,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import risk
+from loanrisk.operators.skew import join_splitting_hot_keys
 
 BORROWER_FEATURES = ["age", "employment_status", "annual_income", "debt_to_income_ratio", "credit_score_bureau"]
 LOAN_FEATURES = ["loan_amount", "interest_rate_pct"]
@@ -30,7 +33,7 @@ def training_set(loans: DataFrame, borrowers: DataFrame) -> DataFrame:
     """
     b = borrowers.select("borrower_id", "borrower_code", *BORROWER_FEATURES)
     l = loans.select("loan_id", "borrower_id", *LOAN_FEATURES, "is_defaulted")
-    return l.join(b, "borrower_id").select(
+    return join_splitting_hot_keys(l, b, "borrower_id").select(
         "loan_id", "borrower_code", *BORROWER_FEATURES, *LOAN_FEATURES, "is_defaulted"
     )
 
@@ -55,7 +58,7 @@ def ecl_inputs(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame) -
     )
     scored = b.join(current_predictions(predictions), "borrower_code")
     return (
-        l.join(scored, "borrower_id")
+        join_splitting_hot_keys(l, scored, "borrower_id")
         .select(
             "loan_id", "loan_code", "borrower_code", "annual_income", "credit_score_bureau",
             "loan_amount", "current_balance", "collateral_value", "days_past_due", "is_defaulted",
@@ -69,7 +72,8 @@ def unscored_loans(loans: DataFrame, borrowers: DataFrame, predictions: DataFram
     b = borrowers.select("borrower_id", "borrower_code")
     l = loans.select("loan_id", "loan_code", "borrower_id", "current_balance")
     unscored = b.join(predictions.select("borrower_code"), "borrower_code", "left_anti")
-    return l.join(unscored, "borrower_id").select("loan_id", "loan_code", "borrower_id", "borrower_code", "current_balance")
+    return join_splitting_hot_keys(l, unscored, "borrower_id").select(
+        "loan_id", "loan_code", "borrower_id", "borrower_code", "current_balance")
 
 
 def portfolio_overview(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -86,7 +90,7 @@ def portfolio_overview(loans: DataFrame, borrowers: DataFrame, predictions: Data
     scored = b.join(current_predictions(predictions), "borrower_code", "left")
     e = snapshot.filter(F.col("loan_id").isNotNull()).select("loan_id", "ifrs9_stage", "lgd", "ecl_amount")
     return (
-        l.join(scored, "borrower_id")
+        join_splitting_hot_keys(l, scored, "borrower_id")
         .join(e, "loan_id", "left")
         .select(
             "loan_id", "loan_code", "borrower_code", *BORROWER_FEATURES, *LOAN_FEATURES, "term_months",

@@ -1,7 +1,8 @@
 """Spark settings the jobs are designed for.
 
 The jobs rely on adaptive query execution for three things: splitting the
-skewed join partition of a borrower that holds a large share of the loans,
+skewed join partition of a borrower that holds a large share of the loans
+(``loanrisk.hotKeyShare`` also splits such borrowers out explicitly),
 coalescing small shuffle partitions after selective filters, and switching
 to a broadcast join when a side turns out small at run time. Streaming jobs
 keep per-key state, which the RocksDB state store holds off-heap with
@@ -25,6 +26,8 @@ RECOMMENDED_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # borrowers holding 1 % or more of the loans join by broadcast (at most 100 keys)
+    "loanrisk.hotKeyShare": "0.01",
 }
 
 

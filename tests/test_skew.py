@@ -69,3 +69,37 @@ def test_hot_borrower_aggregate_is_exact(spark, skewed):
     rows = {r.borrower_id: r for r in reports.borrower_exposure(loans, borrowers).collect()}
     assert rows[1].loans == 10000 and rows[1].total_balance == Decimal("8000000.00")
     assert sum(r.loans for r in rows.values()) == 30000
+
+
+def test_explicit_hot_key_split_gives_the_same_rows(spark, skewed):
+    from loanrisk.operators import skew
+
+    loans, borrowers, predictions = skewed
+    assert skew.hot_keys(loans, "borrower_id", 0.05) == [1]
+    plain = sorted(tuple(r) for r in joins.ecl_inputs(loans, borrowers, predictions).collect())
+    spark.conf.set(skew.SETTING, "0.05")
+    try:
+        split = joins.ecl_inputs(loans, borrowers, predictions)
+        assert "BroadcastHashJoin" in split._jdf.queryExecution().executedPlan().toString()
+        assert sorted(tuple(r) for r in split.collect()) == plain
+    finally:
+        spark.conf.unset(skew.SETTING)
+
+
+@pytest.mark.parametrize("name", ["ecl_inputs", "portfolio_overview", "unscored_loans", "training_set", "resolve_borrower_keys"])
+def test_hot_key_split_matches_reference_sql(spark, sf001, name):
+    from loanrisk.operators import skew
+    from loanrisk.plans import loading, provisioning, reference_sql, reporting, scorecard
+
+    from .compare import assert_same_rows
+
+    jobs = {
+        "ecl_inputs": provisioning.ecl_inputs, "portfolio_overview": reporting.portfolio_overview,
+        "unscored_loans": provisioning.unscored_loans, "training_set": scorecard.training_set,
+        "resolve_borrower_keys": loading.resolve_borrower_keys,
+    }
+    spark.conf.set(skew.SETTING, "0.05")
+    try:
+        assert_same_rows(jobs[name](spark, sf001), sf001, reference_sql(name))
+    finally:
+        spark.conf.unset(skew.SETTING)
