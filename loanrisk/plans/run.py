@@ -85,8 +85,9 @@ def credit_risk_run(spark: SparkSession, tables_dir: str, output_dir: str | None
 
     flow = ScorecardFlow(spark, rows, f"{out}/scorecard")
     keep("woe_bins", flow.bins.table)
-    train, holdout = flow.train_and_holdout()
+    _, holdout = flow.train_and_holdout()
     logistic, features = flow.logistic()
+    flow.scoring_pipeline()
     boosted, _ = flow.boosted(trees)
     comparison = []
     for name, model in ((models.LOGISTIC, logistic), (models.BOOSTED, boosted)):

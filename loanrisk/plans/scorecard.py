@@ -8,13 +8,15 @@ dataset read back with its schema -> scores of every loan.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.functions import risk
 from loanrisk.operators import joins, merges, metrics, models, woe
-from loanrisk.operators.binning import WoeBinning, WoeBins
+from loanrisk.operators.binning import WoeBinning, WoeBins, WoeTransformer
 from loanrisk.sources import storage
 from loanrisk.sources.tables import Tables
 
@@ -174,6 +176,18 @@ class ScorecardFlow:
             self._models["logistic"] = (model, features)
         return self._models["logistic"]
 
+    def scoring_pipeline(self):
+        """Bins, feature assembly and the production model as one saved ``PipelineModel``.
+
+        Saved under ``models/scoring_pipeline``; ``PipelineModel.load`` of that
+        folder scores raw training-set rows (``probability``) with no other input.
+        """
+        model, features = self.logistic()
+        assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
+        pipeline = PipelineModel(stages=[WoeTransformer.from_bins(self.bins), assembler, model])
+        pipeline.save(f"{self.output_dir}/models/scoring_pipeline")
+        return pipeline
+
     def boosted(self, trees: int = 100):
         """The challenger, fitted once per flow and saved under ``models/boosted``."""
         if "boosted" not in self._models:

@@ -259,3 +259,18 @@ def test_full_run_writes_consistent_tables(spark, sf0001, out_dir):
         assert unique[key] == 0, key
     loans = spark.read.parquet(f"{out_dir}/loans")
     assert loans.count() == counts["loans"] > read_table(spark, sf0001, "loans").count()
+
+
+def test_saved_scoring_pipeline_scores_raw_rows(spark, flow):
+    from pyspark.ml import PipelineModel
+    from pyspark.ml.functions import vector_to_array
+
+    flow.scoring_pipeline()
+    loaded = PipelineModel.load(f"{flow.output_dir}/models/scoring_pipeline")
+    raw = loaded.transform(flow.rows).select("loan_id", vector_to_array("probability")[1].alias("p"))
+    model, features = flow.logistic()
+    direct = models.score_portfolio(model, flow.dataset(), features).select("loan_id", "pd_12m")
+    got = {r.loan_id: r.p for r in raw.collect()}
+    want = {r.loan_id: r.pd_12m for r in direct.collect()}
+    assert got.keys() == want.keys()
+    assert max(abs(got[k] - want[k]) for k in got) < 1e-12
