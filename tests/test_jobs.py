@@ -174,42 +174,48 @@ def _stage_files(parts, incoming, upto):
                 shutil.copy(f"{part}/{f}", f"{incoming}/{i:02d}-{f}")
 
 
-def test_streaming_intake_survives_restart(spark, sf001, out_dir):
-    parts = _split_files(spark, f"{sf001}/loan_batch.parquet", 5, f"{out_dir}/parts")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_streaming_intake_survives_restart(spark, request, folder, out_dir):
+    tables_dir = request.getfixturevalue(folder)
+    parts = _split_files(spark, f"{tables_dir}/loan_batch.parquet", 5, f"{out_dir}/parts")
     incoming = f"{out_dir}/incoming"
     os.makedirs(incoming)
-    loans, borrowers = read_table(spark, sf001, "loans"), read_table(spark, sf001, "borrowers")
+    loans, borrowers = read_table(spark, tables_dir, "loans"), read_table(spark, tables_dir, "borrowers")
     _stage_files(parts, incoming, 2)
     LoanIntake(spark, loans, borrowers, f"{out_dir}/work").run(incoming, max_files_per_trigger=1)
     _stage_files(parts, incoming, 5)
     job = LoanIntake(spark, loans, borrowers, f"{out_dir}/work")
     job.run(incoming, max_files_per_trigger=1)
     streamed = job.loans_table()
-    batch = loading.load_loan_batch(spark, sf001, f"{out_dir}/batch")
+    batch = loading.load_loan_batch(spark, tables_dir, f"{out_dir}/batch")
     cols = [c for c in batch.columns if c != "loan_id"]
     assert _rows(streamed.select(cols)) == _rows(batch.select(cols))
     assert streamed.select("loan_id").distinct().count() == streamed.count()
-    assert job.quarantined().count() == loading.quarantine_loan_batch(spark, sf001).count()
+    assert job.quarantined().count() == loading.quarantine_loan_batch(spark, tables_dir).count()
 
 
-def test_streaming_score_merge_survives_restart(spark, sf001, out_dir):
-    parts = _split_files(spark, f"{sf001}/score_batch.parquet", 4, f"{out_dir}/parts")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_streaming_score_merge_survives_restart(spark, request, folder, out_dir):
+    tables_dir = request.getfixturevalue(folder)
+    parts = _split_files(spark, f"{tables_dir}/score_batch.parquet", 4, f"{out_dir}/parts")
     incoming = f"{out_dir}/incoming"
     os.makedirs(incoming)
-    stored = read_table(spark, sf001, "predictions")
+    stored = read_table(spark, tables_dir, "predictions")
     _stage_files(list(reversed(parts)), incoming, 2)
     ScoreMerge(spark, stored, f"{out_dir}/work").run(incoming, max_files_per_trigger=1)
     _stage_files(list(reversed(parts)), incoming, 4)
     job = ScoreMerge(spark, stored, f"{out_dir}/work")
     job.run(incoming, max_files_per_trigger=1)
     merged = job.predictions_table()
-    batch = loading.upsert_predictions(spark, sf001, f"{out_dir}/batch")
+    batch = loading.upsert_predictions(spark, tables_dir, f"{out_dir}/batch")
     cols = [c for c in batch.columns if c != "pred_id"]
     assert _rows(merged.select(cols)) == _rows(batch.select(cols))
 
 
-def test_streaming_ecl_summary_survives_restart(spark, sf001, out_dir):
-    parts = _split_files(spark, f"{sf001}/ecl_history.parquet", 4, f"{out_dir}/parts")
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_streaming_ecl_summary_survives_restart(spark, request, folder, out_dir):
+    tables_dir = request.getfixturevalue(folder)
+    parts = _split_files(spark, f"{tables_dir}/ecl_history.parquet", 4, f"{out_dir}/parts")
     incoming = f"{out_dir}/incoming"
     os.makedirs(incoming)
     _stage_files(parts, incoming, 2)
@@ -217,7 +223,7 @@ def test_streaming_ecl_summary_survives_restart(spark, sf001, out_dir):
     _stage_files(parts, incoming, 4)
     job = EclSummaryStream(spark, f"{out_dir}/work")
     job.run(incoming, max_files_per_trigger=1)
-    expected = reporting.dedupe_ecl_snapshots(spark, sf001).groupBy("calc_date", "ifrs9_stage").agg(
+    expected = reporting.dedupe_ecl_snapshots(spark, tables_dir).groupBy("calc_date", "ifrs9_stage").agg(
         F.count(F.lit(1)).alias("loan_count"), F.sum("ead").alias("total_ead"), F.sum("ecl_amount").alias("total_ecl"))
     assert _rows(job.summary()) == _rows(expected)
 
