@@ -8,6 +8,7 @@ that into a probability.
 
 from __future__ import annotations
 
+import operator
 import re
 from collections import Counter
 from dataclasses import dataclass
@@ -34,6 +35,17 @@ def _shape(token: str) -> str:
     return "<number>" if token.isdigit() else "<mixed>" if token.isalnum() else "<marks>"
 
 
+SHAPES = ("<lower>", "<upper>", "<initial>", "<title>", "<number>", "<mixed>", "<marks>", "<again>")
+
+
+def token_rows(text: str | None, rows: dict[str, int]) -> np.ndarray:
+    """The vector of each token: its own, that of its shape, or ``<again>`` if it repeats the token before."""
+    tokens = TOKEN.findall(text or "")
+    found = np.array([rows[t] if t in rows else rows[_shape(t)] for t in tokens], np.int64)
+    found[1:][np.fromiter(map(operator.eq, tokens[1:], tokens), bool, max(0, len(tokens) - 1))] = rows["<again>"]
+    return found
+
+
 @dataclass
 class QualityModel:
     """Word vectors by token, and the network's weights."""
@@ -44,13 +56,9 @@ class QualityModel:
     output: tuple[np.ndarray, float]
     temperature: float = 1.0
 
-    def token_rows(self, text: str | None) -> np.ndarray:
-        rows = self.rows
-        return np.array([rows[t] if t in rows else rows[_shape(t)] for t in TOKEN.findall(text or "")], np.int64)
-
     def pooled(self, text: str | None) -> np.ndarray:
         """The mean word vector; zeros for a text without tokens."""
-        found = self.token_rows(text)
+        found = token_rows(text, self.rows)
         counts = np.bincount(found, minlength=0)
         used = np.flatnonzero(counts)
         return counts[used] @ self.vectors[used] / max(1, len(found))
@@ -62,7 +70,12 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(self.margins(pooled) / self.temperature, -30, 30)))
 
 
-SHAPES = ("<lower>", "<upper>", "<initial>", "<title>", "<number>", "<mixed>", "<marks>")
+def _add_rows(total: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Add each of ``values`` to its row of ``total``; rows may repeat."""
+    if len(rows):
+        order = np.argsort(rows, kind="stable")
+        used, first = np.unique(rows[order], return_index=True)
+        total[used] += np.add.reduceat(values[order], first)
 
 
 def word_vectors(sample: list[str], rng: np.random.Generator, dims: int, min_count: int, window: int = 2) -> tuple[dict[str, int], np.ndarray]:
@@ -72,10 +85,10 @@ def word_vectors(sample: list[str], rng: np.random.Generator, dims: int, min_cou
     index = rng.choice([-1.0, 0.0, 1.0], (len(rows), dims), p=[0.1, 0.8, 0.1])
     context = np.zeros((len(rows), dims))
     for text in sample:
-        found = np.array([rows[t] if t in rows else rows[_shape(t)] for t in TOKEN.findall(text)], np.int64)
+        found = token_rows(text, rows)
         for apart in range(1, window + 1):
-            np.add.at(context, found[:-apart], index[found[apart:]])
-            np.add.at(context, found[apart:], index[found[:-apart]])
+            _add_rows(context, found[:-apart], index[found[apart:]])
+            _add_rows(context, found[apart:], index[found[:-apart]])
     length = np.linalg.norm(context, axis=1, keepdims=True)
     return rows, context / np.maximum(length, 1e-9) + 0.5 * index / np.sqrt(0.2 * dims)
 
@@ -111,7 +124,7 @@ def fit(sample: list[str], labels: np.ndarray, dims: int = 64, hidden: int = 32,
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000, seed: int = 42) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 2000, seed: int = 42) -> QualityModel:
     """Fit the classifier on a seeded sample of at most ``rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality``; null labels, and documents with a null text, are left out. Without

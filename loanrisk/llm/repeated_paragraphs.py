@@ -27,48 +27,60 @@ def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) ->
     return max(fits, default=1)
 
 
-def shingle_hashes(words: list[bytes], shingle: int) -> np.ndarray:
-    """One 64-bit hash per run of ``shingle`` words; a shorter paragraph is one run."""
-    hashed = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
-    size = min(shingle, len(hashed))
-    rolled = np.zeros(len(hashed) - size + 1, np.uint64)
-    for i in range(size):
+def shingle_hashes(paragraphs: list[list[bytes]], shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all runs of ``shingle`` words within each paragraph, and where each paragraph's begin."""
+    hashed = np.frombuffer(b"".join(xxhash.xxh3_64_digest(w) for words in paragraphs for w in words), np.uint64)
+    rolled = np.zeros(len(hashed) - shingle + 1, np.uint64)
+    for i in range(shingle):
         rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + hashed[i : i + len(rolled)]
-    return rolled ^ (rolled >> np.uint64(29))
-
-
-def band_hashes(shingles: np.ndarray, rows: int, seed: int = 42) -> np.ndarray:
-    """One number per band of the MinHash signature."""
-    rng = np.random.default_rng(seed)
-    factors, shifts = rng.integers(1, 2**63, (2, HASHES), np.uint64)
-    lowest = np.full(HASHES, np.iinfo(np.uint64).max)
-    for start in range(0, len(shingles), 4096):
-        mixed = shingles[start : start + 4096, None] * (factors | np.uint64(1)) + shifts
-        lowest = np.minimum(lowest, (mixed ^ (mixed >> np.uint64(32))).min(0))
-    bands = np.zeros(HASHES // rows, np.uint64)
-    for row in lowest.reshape(-1, rows).T:
-        bands = (bands ^ row) * np.uint64(0xC2B2AE3D27D4EB4F)
-        bands ^= bands >> np.uint64(31)
-    return (bands + np.arange(len(bands), dtype=np.uint64)).view(np.int64)
+    rolled ^= rolled >> np.uint64(29)
+    ends = np.cumsum([len(words) for words in paragraphs])
+    across = (ends[:-1, None] - np.arange(1, shingle)).ravel()
+    return np.delete(rolled, across), np.concatenate([[0], ends[:-1] - (shingle - 1) * np.arange(1, len(ends))])
+
+
+def band_hashes(paragraphs: list[list[bytes]], shingle: int, rows: int, seed: int = 42) -> np.ndarray:
+    """One number per paragraph and band of its MinHash signature."""
+    factors, shifts = np.random.default_rng(seed).integers(1, 2**63, (2, HASHES), np.uint64)
+    shingles, starts = shingle_hashes(paragraphs, shingle)
+    bands = np.zeros((len(paragraphs), HASHES // rows), np.uint64)
+    for i, (factor, shift) in enumerate(zip(factors | np.uint64(1), shifts)):
+        mixed = shingles * factor + shift
+        mixed ^= mixed >> np.uint64(32)
+        band = bands[:, i // rows]
+        band ^= np.minimum.reduceat(mixed, starts)
+        band *= np.uint64(0xC2B2AE3D27D4EB4F)
+        band ^= band >> np.uint64(31)
+    return (bands + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
 
 
 def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> DataFrame:
     """One row per paragraph of ``min_words`` words or more: place, content digest and bands."""
 
+    def described(places: list[tuple], paragraphs: list[list[bytes]]) -> pd.DataFrame:
+        out = pd.DataFrame(places, columns=["doc_id", "position", "start", "end"]).astype({"doc_id": "Int64"})
+        return out.assign(
+            n_words=[len(words) for words in paragraphs], digest=[xxhash.xxh3_128_digest(b" ".join(words)) for words in paragraphs],
+            bands=list(band_hashes(paragraphs, shingle, rows)),
+        )
+
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        places, paragraphs, together = [], [], 0
         for batch in batches:
-            found = []
             for doc_id, text in zip(batch.doc_id, batch.text):
                 start = 0
                 for position, line in enumerate((text or "").split("\n")):
                     words = texts.words(line)
                     if len(words) >= min_words:
-                        bands = band_hashes(shingle_hashes(words, shingle), rows)
-                        digest = xxhash.xxh3_128_digest(b" ".join(words))
-                        found.append((doc_id, position, start, start + len(line), len(words), digest, bands))
+                        places.append((doc_id, position, start, start + len(line)))
+                        paragraphs.append(words)
+                        together += len(words)
                     start += len(line) + 1
-            out = pd.DataFrame(found, columns=["doc_id", "position", "start", "end", "n_words", "digest", "bands"])
-            yield out.astype({"doc_id": "Int64"})
+                if together > 1 << 15:
+                    yield described(places, paragraphs)
+                    places, paragraphs, together = [], [], 0
+        if paragraphs:
+            yield described(places, paragraphs)
 
     schema = "doc_id long, position int, start int, end int, n_words int, digest binary, bands array<long>"
     return docs.mapInPandas(cut, schema)
@@ -92,14 +104,14 @@ def repeated_paragraphs(
     Columns: ``doc_id``, ``position`` (line number from 0), ``start``, ``end`` (code points), ``n_words``,
     ``class_doc_id`` and ``class_position`` (the first occurrence in the class) and ``kept`` (true for that one).
 
-    Paragraphs of fewer than ``min_words`` words are left alone: short lines repeat by chance. Two paragraphs are
+    Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short lines repeat by chance. Two paragraphs are
     alike if their ``shingle``-word shingles have a Jaccard similarity of ``similarity``, or, with up to ``short``
     shingles, of which one edited word changes many, if their texts have it by edit distance. In a band each
     paragraph is compared with the most frequent one, and only those unlike it with all others, so a large group
     of variants makes no pairs of its members. Null and empty texts have no paragraphs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    places = texts.stored(_paragraphs(docs, min_words, shingle, band_rows(similarity)), "paragraphs")
+    places = texts.stored(_paragraphs(docs, max(min_words, shingle), shingle, band_rows(similarity)), "paragraphs")
     contents = texts.stored(
         places.groupBy("digest").agg(
             F.count("*").alias("copies"), F.min(F.struct("doc_id", "position", "start", "end")).alias("first"),
@@ -114,7 +126,7 @@ def repeated_paragraphs(
 
     wanted = contents.join(shared.select("digest").distinct(), "digest").select("digest", "first.*")
     shingles = F.pandas_udf(
-        lambda content: pd.Series([np.unique(shingle_hashes(texts.words(c), shingle)).view(np.int64) for c in content]), "array<long>"
+        lambda content: pd.Series([np.unique(shingle_hashes([texts.words(c)], shingle)[0]).view(np.int64) for c in content]), "array<long>"
     )
     content = docs.join(wanted, "doc_id").select("digest", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("content"))
     content = texts.stored(content.dropDuplicates(["digest"]).withColumn("shingles", shingles("content")), "paragraph_texts")
