@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
 
-HASHES = 40
+HASHES = 24
 
 
 def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) -> int:
@@ -106,9 +106,12 @@ def repeated_paragraphs(
 
     Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short lines repeat by chance. Two paragraphs are
     alike if their ``shingle``-word shingles have a Jaccard similarity of ``similarity``, or, with up to ``short``
-    shingles, of which one edited word changes many, if their texts have it by edit distance. In a band each
-    paragraph is compared with the most frequent one, and only those unlike it with all others, so a large group
-    of variants makes no pairs of its members. Null and empty texts have no paragraphs.
+    shingles, of which one edited word changes many, if their texts have it by edit distance. Null and empty
+    texts have no paragraphs.
+
+    A paragraph is first compared with the most frequent one it shares a band with, then with those of its other
+    bands, and last with the other members of its bands. Each step leaves out what the steps before have already
+    put into one class, so a large group of variants makes few pairs.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     places = texts.stored(_paragraphs(docs, max(min_words, shingle), shingle, band_rows(similarity)), "paragraphs")
@@ -120,9 +123,8 @@ def repeated_paragraphs(
     )
     keys = contents.select("digest", "copies", F.explode("bands").alias("band"))
     leaders = keys.groupBy("band").agg(F.max(F.struct("copies", "digest")).alias("leader"), F.count("*").alias("n"))
-    shared = texts.stored(
-        keys.join(leaders.where("n > 1"), "band").select("band", "digest", F.col("leader.digest").alias("leader")), "paragraph_bands"
-    )
+    shared = keys.join(leaders.where("n > 1"), "band").select("band", "digest", "leader")
+    shared = texts.stored(shared, "paragraph_bands")
 
     wanted = contents.join(shared.select("digest").distinct(), "digest").select("digest", "first.*")
     shingles = F.pandas_udf(
@@ -136,12 +138,27 @@ def repeated_paragraphs(
         both = pairs.join(left, F.col("a") == F.col("l.digest")).join(right, F.col("b") == F.col("r.digest"))
         return both.select("a", "b", _alike("l", "r", similarity, short).alias("alike"))
 
-    led = shared.where("digest != leader").select(F.col("digest").alias("a"), F.col("leader").alias("b")).distinct()
-    led = texts.stored(compare(led), "paragraph_pairs")
-    unlike = shared.join(led.where("not alike"), (F.col("digest") == F.col("a")) & (F.col("leader") == F.col("b"))).select("band", "a")
-    rest = unlike.join(shared, "band").where("a != digest and digest != leader")
-    rest = compare(rest.select(F.least("a", "digest").alias("a"), F.greatest("a", "digest").alias("b")).distinct())
-    links = connected_components(led.union(rest).where("alike").select("a", "b"), "paragraph_links")
+    def linked_by(links: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The links with those found among ``pairs``, and the class of each linked digest."""
+        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+        links = texts.stored(links.union(compare(ordered).where("alike").select("a", "b")), "paragraph_links")
+        return links, connected_components(links, "paragraph_classes")
+
+    def classed(rows: DataFrame, classes: DataFrame, digest: str, name: str) -> DataFrame:
+        """Add the class of column ``digest``; an unlinked digest is its own."""
+        found = classes.select(F.col("node").alias(digest), F.col("component").alias("of"))
+        return rows.join(found, digest, "left").withColumn(name, F.coalesce("of", digest)).drop("of")
+
+    nothing = shared.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
+    first = shared.groupBy("digest").agg(F.max("leader").alias("leader")).select(F.col("digest").alias("a"), F.col("leader.digest").alias("b"))
+    links, found = linked_by(nothing, first)
+    led = classed(classed(shared.select("digest", F.col("leader.digest").alias("leader")), found, "digest", "x"), found, "leader", "y")
+    links, found = linked_by(links, led.where("x != y").select(F.col("digest").alias("a"), F.col("leader").alias("b")))
+    members = classed(shared.select("band", "digest"), found, "digest", "class")
+    mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
+    members = texts.stored(members.join(mixed.select("band"), "band"), "paragraph_members")
+    left, right = (members.select("band", F.col("digest").alias(d), F.col("class").alias(c)) for d, c in (("a", "x"), ("b", "y")))
+    _, links = linked_by(links, left.join(right, "band").where("x < y"))
 
     linked = contents.join(links, contents.digest == links.node, "left").select(
         "digest", "copies", "first", F.coalesce("component", "digest").alias("component")
