@@ -111,8 +111,7 @@ def impaired_exposures(snapshot: DataFrame, loans: DataFrame, borrowers: DataFra
     p = current_predictions(predictions, ["scorecard_points"]).select("borrower_code", "scorecard_points")
     scored = b.join(p, "borrower_code", "left")
     return (
-        e.join(l, "loan_id")
-        .join(scored, "borrower_id")
+        join_splitting_hot_keys(e.join(l, "loan_id"), scored, "borrower_id")
         .select(
             "loan_id", "loan_code", "borrower_code", "employment_status", "ifrs9_stage",
             "days_past_due", "scorecard_points", "ead", "pd_12m", "lgd", "ecl_amount",

@@ -9,11 +9,13 @@ map-side and keeps a repeated key from multiplying stored rows.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loanrisk.functions import risk
+from loanrisk.functions.numeric import to_decimal
 from loanrisk.functions.risk import nan_to_null
 from loanrisk.operators.keys import assign_ids
 from loanrisk.sources.schemas import PROB
@@ -28,8 +30,8 @@ def latest_scores(score_batch: DataFrame) -> DataFrame:
 
     The latest ``scored_at`` wins; among lines tied on it the largest PD wins,
     NULL and NaN counting lowest. PDs become decimals rounded half away from
-    zero to 6 places (NaN becomes NULL; values too large for the column become
-    NULL rather than failing the run).
+    zero to 6 places (NaN becomes NULL; a value too large for the column fails
+    the run, so that no score is lost unseen).
     """
     pd = nan_to_null("pd_12m")
     key = F.struct(
@@ -39,8 +41,8 @@ def latest_scores(score_batch: DataFrame) -> DataFrame:
     best = score_batch.groupBy("borrower_code").agg(F.max(key).alias("b"))
     return best.select(
         "borrower_code",
-        F.round(F.col("b._pd"), 6).try_cast(PROB).alias("pd_12m"),
-        F.round(F.col("b.pd_lifetime"), 6).try_cast(PROB).alias("pd_lifetime"),
+        to_decimal("b._pd", 6, PROB).alias("pd_12m"),
+        to_decimal("b.pd_lifetime", 6, PROB).alias("pd_lifetime"),
         F.col("b.scorecard_points").alias("scorecard_points"),
         F.col("b.model_type").alias("model_type"),
     )
@@ -106,13 +108,15 @@ def merge_information_values(feature_iv: DataFrame, computed: DataFrame) -> Data
     return stored.select(*IV_COLUMNS).unionByName(inserted.select(*IV_COLUMNS))
 
 
-def cascade_delete(borrowers: DataFrame, loans: DataFrame, ecl: DataFrame, borrower_ids: DataFrame) -> dict[str, DataFrame]:
+def cascade_delete(borrowers: DataFrame, loans: DataFrame, ecl: DataFrame, borrower_ids: Iterable[int]) -> dict[str, DataFrame]:
     """Remove the given borrowers, their loans and those loans' ECL rows.
 
-    ``borrower_ids`` is a one-column DataFrame of ids. Loans without a
-    borrower and ECL rows without a loan stay; predictions are not touched.
+    ``borrower_ids`` are the ids a caller lists, so they are few and broadcast:
+    loans are filtered where they lie, however many belong to one borrower.
+    Loans without a borrower and ECL rows without a loan stay; predictions are
+    not touched.
     """
-    ids = borrower_ids.select(F.col(borrower_ids.columns[0]).alias("borrower_id")).distinct()
+    ids = F.broadcast(borrowers.sparkSession.createDataFrame([(int(i),) for i in set(borrower_ids)], "borrower_id bigint"))
     kept_borrowers = borrowers.join(ids, "borrower_id", "left_anti")
     removed_loans = loans.join(ids, "borrower_id", "left_semi").select("loan_id")
     kept_loans = loans.join(ids, "borrower_id", "left_anti")

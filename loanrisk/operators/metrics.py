@@ -80,7 +80,7 @@ def approx_rank_metrics(
     probs = [i / bins for i in range(1, bins)]
     edges = labelled.agg(F.percentile_approx("_score", probs, accuracy).alias("e")).first()["e"] or []
     points = sorted({e for e in edges} | {math.nextafter(e, math.inf) for e in edges})
-    splits = [-math.inf, *points, math.inf]
+    splits = [-math.inf, *(points or [0.0]), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_score", outputCol="_bin", handleInvalid="keep").transform(labelled)
     hist = _counts_by(bucketed, F.col("_bin"), label)
     # the histogram has at most len(splits) rows, so one ordered window is bounded

@@ -91,7 +91,8 @@ def information_value(rows: DataFrame, features: list[str] = RAW_FEATURES, label
     )
     return per_feature.select(
         F.col("feature").alias("feature_name"),
-        (F.col("good_log_sum") / F.col("G") - F.col("bad_log_sum") / F.col("B")).alias("information_value"),
+        # an IV is never negative; the difference of two equal sums can be, by rounding
+        F.greatest(F.col("good_log_sum") / F.col("G") - F.col("bad_log_sum") / F.col("B"), F.lit(0.0)).alias("information_value"),
     )
 
 

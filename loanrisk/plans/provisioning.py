@@ -61,12 +61,11 @@ def provision_ecl(
 ) -> DataFrame:
     """Provision every scored loan and replace the stored ECL table with this snapshot.
 
-    Under ``output_dir``, ``ecl_impairment`` is a versioned table (partitioned
-    by ``calc_date``): this run's snapshot becomes its current version, so a
-    rerun leaves one current snapshot. ``staging_report`` and
-    ``top_exposures_report`` are versioned the same way. The provisioned rows
-    are written once and both workbook tables are computed from that copy.
-    Returns the current snapshot.
+    Under ``output_dir``, this run's snapshot takes the place of the table
+    ``ecl_impairment`` (partitioned by ``calc_date``), so a rerun leaves one
+    snapshot. ``staging_report`` and ``top_exposures_report`` are replaced the
+    same way. The provisioned rows are written once and both workbook tables
+    are computed from that copy. Returns the snapshot.
     """
     output_dir = output_dir or storage.new_run_dir(spark, "provision_ecl")
     provisioned = provisioned_loans(spark, tables_dir, as_of=as_of, haircut=haircut)

@@ -57,4 +57,4 @@ def quality_report(spark: SparkSession, tables_dir: str, output_dir: str | None
     """Run every check and write the uniform report table; returns the stored report."""
     output_dir = output_dir or storage.new_run_dir(spark, "quality_report")
     report = quality.quality_report(_stored(spark, tables_dir), minimum)
-    return storage.write_parquet(report, f"{output_dir}/quality_report")
+    return storage.write_version(report, f"{output_dir}/quality_report")

@@ -73,7 +73,7 @@ def credit_risk_run(spark: SparkSession, tables_dir: str, output_dir: str | None
     written: dict[str, DataFrame] = {}
 
     def keep(name: str, df: DataFrame, partition_by=None) -> DataFrame:
-        written[name] = storage.write_parquet(df, f"{out}/{name}", partition_by)
+        written[name] = storage.write_version(df, f"{out}/{name}", partition_by)
         return written[name]
 
     keep("loan_quarantine", intake.quarantine(intake.classify(t.loan_batch, t.borrowers)))
@@ -81,9 +81,10 @@ def credit_risk_run(spark: SparkSession, tables_dir: str, output_dir: str | None
     borrowers = t.borrowers
 
     rows = woe.labelled_training_set(loans, borrowers)
-    feature_iv = keep("feature_iv", merges.merge_information_values(t.feature_iv, woe.information_value(rows)))
+    feature_iv = keep("feature_iv", merges.merge_information_values(t.feature_iv, keep("_raw_information_values", woe.information_value(rows))))
 
     flow = ScorecardFlow(spark, rows, f"{out}/scorecard")
+    flow.write_dataset()
     keep("woe_bins", flow.bins.table)
     _, holdout = flow.train_and_holdout()
     logistic, features = flow.logistic()
@@ -96,7 +97,8 @@ def credit_risk_run(spark: SparkSession, tables_dir: str, output_dir: str | None
     keep("model_comparison", comparison[0].unionByName(comparison[1]))
 
     scores = models.score_portfolio(logistic, flow.dataset(), features)
-    predictions = keep("predictions", merges.upsert_predictions(t.predictions, models.highest_pd_per_borrower(scores)))
+    best = keep("_borrower_scores", models.highest_pd_per_borrower(scores))
+    predictions = keep("predictions", merges.upsert_predictions(t.predictions, best))
 
     provisioned = keep("_provisioned", impairment.provision(joins.ecl_inputs(loans, borrowers, predictions), as_of=as_of))
     ecl = keep("ecl_impairment", impairment.ecl_snapshot(provisioned), ["calc_date"])

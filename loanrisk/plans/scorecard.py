@@ -108,15 +108,20 @@ def score_stability_index(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 class ScorecardFlow:
-    """One modelling run: split, bins, WoE dataset, models and scores, written under ``output_dir``."""
+    """One modelling run: split, bins, WoE dataset, models and scores.
+
+    Everything is written to a new folder, ``self.output_dir``, under the
+    ``output_dir`` given, so a run can be repeated.
+    """
 
     def __init__(self, spark: SparkSession, rows: DataFrame, output_dir: str | None = None, seed: int = 42,
                  test_size: float = 0.20, fit_on: str = "train", monotonic: bool = False):
         """``rows`` are labelled training-set rows (``woe.labelled_training_set``)."""
         self.spark, self.seed, self.test_size = spark, seed, test_size
         self.fit_on, self.monotonic = fit_on, monotonic
-        self.output_dir = output_dir or storage.new_run_dir(spark, "scorecard")
-        self.rows = rows
+        self.output_dir = storage.new_run_dir(spark, "scorecard", output_dir)
+        # split, bins, dataset and models all read this copy, not the join behind it
+        self.rows = storage.write_parquet(rows, f"{self.output_dir}/labelled_rows")
         self._split = None
         self._bins = None
         self._models = {}
@@ -151,10 +156,8 @@ class ScorecardFlow:
         return path
 
     def dataset(self) -> DataFrame:
-        """The WoE dataset read back with its schema (written first if needed)."""
+        """The WoE dataset read back with its schema; fails if ``write_dataset`` has not written it."""
         path = f"{self.output_dir}/woe_dataset_csv"
-        if not storage.path_exists(self.spark, path):
-            self.write_dataset()
         fields = [f for f in WOE_DATASET_SCHEMA.fields if f.name in self._dataset_columns()]
         return storage.read_csv(self.spark, path, T.StructType(fields))
 
@@ -209,23 +212,27 @@ def woe_bin_monotonic(spark: SparkSession, tables_dir: str, fit_on: str = "train
     return ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir, fit_on=fit_on, monotonic=True).bins.table
 
 
-def fit_woe_scorecard(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Fit bins, write the WoE-coded dataset as headed CSV and return it as read back."""
+def _flow_with_dataset(spark: SparkSession, tables_dir: str, output_dir: str | None) -> ScorecardFlow:
     flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
     flow.write_dataset()
-    return flow.dataset()
+    return flow
+
+
+def fit_woe_scorecard(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Fit bins, write the WoE-coded dataset as headed CSV and return it as read back."""
+    return _flow_with_dataset(spark, tables_dir, output_dir).dataset()
 
 
 def logistic_pd_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Coefficients of the production logistic PD model, which is saved."""
-    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
+    flow = _flow_with_dataset(spark, tables_dir, output_dir)
     model, features = flow.logistic()
     return models.coefficients(model, features, spark)
 
 
 def boosted_pd_model(spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100) -> DataFrame:
     """Holdout default probabilities of the boosted challenger, which is saved."""
-    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
+    flow = _flow_with_dataset(spark, tables_dir, output_dir)
     model, features = flow.boosted(trees)
     _, holdout = flow.train_and_holdout()
     scored = models.default_probability(model, holdout, features)
@@ -234,7 +241,7 @@ def boosted_pd_model(spark: SparkSession, tables_dir: str, output_dir: str | Non
 
 def train_pd_models(spark: SparkSession, tables_dir: str, output_dir: str | None = None, trees: int = 100) -> DataFrame:
     """Fit both models on the training rows and compare them on the holdout; writes the table."""
-    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
+    flow = _flow_with_dataset(spark, tables_dir, output_dir)
     train, holdout = flow.train_and_holdout()
     n_train, n_holdout = train.count(), holdout.count()
     frames = []
@@ -249,7 +256,7 @@ def train_pd_models(spark: SparkSession, tables_dir: str, output_dir: str | None
 
 def score_portfolio(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """PDs and points of every modelled loan from the production model."""
-    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
+    flow = _flow_with_dataset(spark, tables_dir, output_dir)
     model, features = flow.logistic()
     return models.score_portfolio(model, flow.dataset(), features)
 
@@ -257,9 +264,9 @@ def score_portfolio(spark: SparkSession, tables_dir: str, output_dir: str | None
 def score_and_upsert_predictions(spark: SparkSession, tables_dir: str, output_dir: str | None = None,
                                  run_date=merges.DEFAULT_RUN_DATE) -> DataFrame:
     """Score every loan, keep each borrower's highest PD and merge it into the predictions."""
-    flow = ScorecardFlow(spark, _labelled(spark, tables_dir), output_dir)
+    flow = _flow_with_dataset(spark, tables_dir, output_dir)
     model, features = flow.logistic()
     scores = models.score_portfolio(model, flow.dataset(), features)
-    source = models.highest_pd_per_borrower(scores)
+    source = storage.write_parquet(models.highest_pd_per_borrower(scores), f"{flow.output_dir}/borrower_scores")
     merged = merges.upsert_predictions(Tables(spark, tables_dir).predictions, source, run_date)
     return storage.write_parquet(merged, f"{flow.output_dir}/predictions")

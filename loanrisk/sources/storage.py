@@ -2,32 +2,36 @@
 
 Every job writes into the shared folder named by the session's
 ``spark.checkpoint.dir`` (the cluster-wide location for lineage cuts and
-intermediate tables). Each run gets its own sub-folder by default. Writes
-never replace an existing folder: a plain table write fails if its target
-exists, and a table that a job must replace (the ECL snapshot) is versioned,
-each run adding the next ``v=<n>`` folder and readers taking the latest
-committed one. So a job never deletes what an earlier run wrote and never
-overwrites a path it is still reading.
+intermediate tables). Each run gets its own sub-folder by default. A table
+that a job leaves behind is a folder with one visible version, ``v=<n>``, so a
+plain read finds exactly the current rows. A rerun writes the next version
+beside it and then takes its place; superseded and unfinished versions keep
+their files under names that begin with ``_``, which readers skip.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+_VERSION = re.compile(r"(?:v=|_v)([0-9]+)")
+
 
 def shared_root(spark: SparkSession) -> str:
     """The session's shared work folder.
 
     Uses ``spark.checkpoint.dir`` when the cluster sets it; otherwise a folder
-    below the SQL warehouse, which is shared storage as well.
+    in the user's home on the cluster's default file system.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_loanrisk_work"
+        file_system = spark.sparkContext._jvm.org.apache.hadoop.fs.FileSystem
+        home = file_system.get(spark.sparkContext._jsc.hadoopConfiguration()).getHomeDirectory()
+        root = f"{home.toString()}/loanrisk_work"
     return root.rstrip("/")
 
 
@@ -38,10 +42,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         sc.setCheckpointDir(shared_root(spark) + "/_checkpoints")
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the shared root."""
+def new_run_dir(spark: SparkSession, job: str, parent: str | None = None) -> str:
+    """A fresh folder for one run of ``job``, under ``parent`` or else the shared root."""
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{shared_root(spark)}/loanrisk/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
+    parent = parent.rstrip("/") if parent else f"{shared_root(spark)}/loanrisk"
+    return f"{parent}/{job}/{stamp}-{uuid.uuid4().hex[:8]}"
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -58,29 +63,33 @@ def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = Non
 
 
 def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Replace a versioned table: write ``df`` as the next ``<root>/v=<n>`` and return it.
+    """Replace the table at ``root`` by ``df`` and return it read back.
 
-    Earlier versions stay in place as history; ``read_current`` returns the
-    newest committed one.
+    The rows are written in full under a hidden name first. Then the version
+    shown so far is hidden and the new one shown, so a stop at any point leaves
+    no mixture and the next run goes on past whatever it finds. A DataFrame
+    over the former version has to be used before.
     """
-    spark = df.sparkSession
-    versions = committed_versions(spark, root)
-    number = (versions[-1] + 1) if versions else 1
-    return write_parquet(df, f"{root.rstrip('/')}/v={number}", partition_by)
-
-
-def read_current(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    """The newest committed version of a versioned table."""
-    versions = committed_versions(spark, root)
-    if not versions:
-        raise FileNotFoundError(f"no committed version under {root}")
-    reader = spark.read.schema(schema) if schema is not None else spark.read
-    return reader.parquet(f"{root.rstrip('/')}/v={versions[-1]}")
+    spark, root = df.sparkSession, root.rstrip("/")
+    fs, jpath = _fs_and_path(spark, root)
+    names = [status.getPath().getName() for status in fs.listStatus(jpath)] if fs.exists(jpath) else []
+    number = 1 + max((int(m[1]) for m in map(_VERSION.fullmatch, names) if m), default=0)
+    write_parquet(df, f"{root}/_v{number}", partition_by)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    for name in names:
+        if name.startswith("v="):
+            fs.rename(path(f"{root}/{name}"), path(f"{root}/_v{name.removeprefix('v=')}"))
+    fs.rename(path(f"{root}/_v{number}"), path(f"{root}/v={number}"))
+    return spark.read.schema(df.schema).parquet(f"{root}/v={number}").select(*df.columns)
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as headed CSV files with no row index; fails if ``path`` exists."""
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    """Write ``df`` as headed CSV files with no row index; fails if ``path`` exists.
+
+    Strings keep their leading and trailing white space.
+    """
+    keep_spaces = {"ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+    df.write.mode("errorifexists").option("header", True).options(**keep_spaces).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -107,7 +116,7 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath) and fs.getFileStatus(jpath).isDirectory())
 
 
-def committed_versions(spark: SparkSession, root: str, prefix: str = "v=") -> list[int]:
+def committed_versions(spark: SparkSession, root: str, prefix: str) -> list[int]:
     """Numbers of the committed ``<root>/<prefix><n>`` folders (with ``_SUCCESS``)."""
     fs, jpath = _fs_and_path(spark, root)
     if not fs.exists(jpath):

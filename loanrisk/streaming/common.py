@@ -10,15 +10,11 @@ Readers treat the folder as a log and reduce it with an aggregate.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.sources import storage
 
-# Each micro-batch may number at most this many new keys; ids of different
-# batches therefore never collide.
-EPOCH_ID_SPAN = 1 << 31
-
-
 def epoch_path(root: str, epoch_id: int) -> str:
     return f"{root.rstrip('/')}/epoch={int(epoch_id)}"
 
@@ -36,11 +32,18 @@ def write_epoch(df: DataFrame, root: str, epoch_id: int) -> None:
     df.drop("epoch").write.mode("overwrite").parquet(path)
 
 
-def read_log(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All committed epochs of a log folder, ``epoch`` included (an empty frame when none)."""
-    if not storage.committed_versions(spark, root, prefix="epoch="):
+def read_log(spark: SparkSession, root: str, schema: T.StructType, before: int | None = None) -> DataFrame:
+    """The committed epochs of a log folder, ``epoch`` included, or those ``before`` one (an empty frame when none)."""
+    epochs = storage.committed_versions(spark, root, prefix="epoch=")
+    paths = [epoch_path(root, e) for e in epochs if before is None or e < before]
+    if not paths:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(root)
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths)
+
+
+def highest_id(log: DataFrame, stored: int) -> int:
+    """The largest id given so far: by the log's earlier epochs or in the stored table."""
+    return max(stored, log.agg(F.max("candidate_id")).first()[0] or 0)
 
 
 def file_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:

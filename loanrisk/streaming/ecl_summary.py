@@ -1,120 +1,59 @@
 """Per-date, per-stage provision totals maintained while ECL rows stream in.
 
-``applyInPandasWithState`` keeps, per (loan, calculation date), the row that
-currently wins (latest ``created_at``, then highest ``ecl_id``). When a later
-re-run replaces it, the operator emits a retraction of the old row's
-contribution and the new row's contribution; rows without a loan id are keys
-of their own and are never replaced. Each micro-batch adds its deltas to the
-small totals table (one row per date and stage) and writes the new version
-under its epoch, so a replayed batch rewrites the same version and nothing
-is counted twice. The state lives in the stream's checkpoint.
+Each micro-batch is reduced to the row that wins per loan and calculation date
+(latest ``created_at``, then highest ``ecl_id``) and appended to a log under
+its epoch. The same reduction over the log gives the rows that count, whatever
+their arrival order, so a late re-run replaces the row it supersedes and a
+replayed batch adds nothing. Rows without a loan id are never superseded.
 """
 
 from __future__ import annotations
 
-from decimal import Decimal
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from loanrisk.sources import schemas, storage
 from loanrisk.sources.tables import table_path
-from loanrisk.streaming.common import epoch_path, file_stream, run_to_end, write_epoch
+from loanrisk.streaming.common import file_stream, read_log, run_to_end, write_epoch
 
-SUMMARY_SCHEMA = T.StructType([
-    T.StructField("calc_date", T.DateType()), T.StructField("ifrs9_stage", T.IntegerType()),
-    T.StructField("loan_count", T.LongType()), T.StructField("total_ead", T.DecimalType(22, 2)),
-    T.StructField("total_ecl", T.DecimalType(22, 2)),
-])
-_DELTA_SCHEMA = T.StructType([
-    T.StructField("calc_date", T.DateType()), T.StructField("ifrs9_stage", T.IntegerType()),
-    T.StructField("d_count", T.LongType()), T.StructField("d_ead", T.DecimalType(12, 2)),
-    T.StructField("d_ecl", T.DecimalType(12, 2)),
-])
-_STATE_SCHEMA = T.StructType([
-    T.StructField("created_at", T.TimestampNTZType()), T.StructField("ecl_id", T.LongType()),
-    T.StructField("ifrs9_stage", T.IntegerType()), T.StructField("ead", T.StringType()),
-    T.StructField("ecl_amount", T.StringType()),
+_KEY = ["loan_id", "calc_date", "loose_id"]
+_LAST = ["created_at", "ecl_id", "ifrs9_stage", "ead", "ecl_amount"]
+_LOG_SCHEMA = T.StructType([
+    schemas.ECL_HISTORY["loan_id"], schemas.ECL_HISTORY["calc_date"], T.StructField("loose_id", T.LongType()),
+    T.StructField("last", T.StructType([schemas.ECL_HISTORY[c] for c in _LAST])), T.StructField("epoch", T.IntegerType()),
 ])
 
 
-def _winner(rows: pd.DataFrame, current):
-    """The winning row among the new rows and the current state (or None)."""
-    best = None
-    for r in rows.itertuples(index=False):
-        cand = (r.created_at, int(r.ecl_id), None if pd.isna(r.ifrs9_stage) else int(r.ifrs9_stage),
-                str(r.ead), str(r.ecl_amount))
-        if best is None or (cand[0], cand[1]) > (best[0], best[1]):
-            best = cand
-    if current is not None and (current[0], current[1]) >= (best[0], best[1]):
-        return current
-    return best
-
-
-def _track(key, batches, state):
-    calc_date = key[1]
-    rows = pd.concat(list(batches), ignore_index=True)
-    current = state.get if state.exists else None
-    best = _winner(rows, current)
-    if current is not None and best == current:
-        return
-    out = []
-    if current is not None:
-        out.append((calc_date, current[2], -1, -Decimal(current[3]), -Decimal(current[4])))
-    out.append((calc_date, best[2], 1, Decimal(best[3]), Decimal(best[4])))
-    state.update(best)
-    yield pd.DataFrame(out, columns=_DELTA_SCHEMA.names)
-
-
 class EclSummaryStream:
     """A restartable stream of ECL rows into per-date, per-stage totals."""
 
     def __init__(self, spark: SparkSession, work_dir: str):
         self.spark = spark
         self.work_dir = work_dir.rstrip("/")
-        self.summary_dir = f"{self.work_dir}/summary"
-
-    def _latest(self, before: int | None = None) -> DataFrame:
-        versions = storage.committed_versions(self.spark, self.summary_dir, prefix="epoch=")
-        if before is not None:
-            versions = [v for v in versions if v < before]
-        if not versions:
-            return self.spark.createDataFrame([], SUMMARY_SCHEMA)
-        return self.spark.read.schema(SUMMARY_SCHEMA).parquet(epoch_path(self.summary_dir, versions[-1]))
+        self.log_dir = f"{self.work_dir}/ecl_log"
 
-    def _process(self, deltas: DataFrame, epoch_id: int) -> None:
-        change = deltas.groupBy("calc_date", "ifrs9_stage").agg(
-            F.sum("d_count").alias("loan_count"), F.sum("d_ead").alias("total_ead"), F.sum("d_ecl").alias("total_ecl")
-        )
-        merged = (
-            self._latest(before=epoch_id).unionByName(change)
-            .groupBy("calc_date", "ifrs9_stage")
-            .agg(F.sum("loan_count").alias("loan_count"), F.sum("total_ead").cast("decimal(22,2)").alias("total_ead"),
-                 F.sum("total_ecl").cast("decimal(22,2)").alias("total_ecl"))
-            .filter(F.col("loan_count") != 0)
-        )
-        write_epoch(merged.select(*SUMMARY_SCHEMA.names), self.summary_dir, epoch_id)
+    def _process(self, batch: DataFrame, epoch_id: int) -> None:
+        keyed = batch.withColumn("loose_id", F.when(F.col("loan_id").isNull(), F.col("ecl_id")))
+        write_epoch(keyed.groupBy(*_KEY).agg(F.max(F.struct(*_LAST)).alias("last")), self.log_dir, epoch_id)
 
     def run(self, source_path: str, max_files_per_trigger: int | None = None) -> None:
-        storage.ensure_checkpoint_dir(self.spark)
-        rows = file_stream(self.spark, source_path, schemas.ECL_HISTORY, max_files_per_trigger)
-        keyed = rows.withColumn("_loose", F.when(F.col("loan_id").isNull(), F.col("ecl_id")))
-        deltas = keyed.groupBy("loan_id", "calc_date", "_loose").applyInPandasWithState(
-            _track, _DELTA_SCHEMA, _STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-        )
+        """Process every file now in ``source_path`` and stop (``availableNow`` trigger)."""
         query = (
-            deltas.writeStream.foreachBatch(self._process)
+            file_stream(self.spark, source_path, schemas.ECL_HISTORY, max_files_per_trigger)
+            .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.work_dir}/checkpoint")
-            .outputMode("append").trigger(availableNow=True).start()
+            .trigger(availableNow=True).start()
         )
         run_to_end(query)
 
     def summary(self) -> DataFrame:
         """The totals after every committed micro-batch."""
-        return self._latest()
+        rows = read_log(self.spark, self.log_dir, _LOG_SCHEMA).groupBy(*_KEY).agg(F.max("last").alias("last"))
+        return rows.groupBy("calc_date", F.col("last.ifrs9_stage").alias("ifrs9_stage")).agg(
+            F.count(F.lit(1)).alias("loan_count"), F.sum("last.ead").cast("decimal(22,2)").alias("total_ead"),
+            F.sum("last.ecl_amount").cast("decimal(22,2)").alias("total_ecl"),
+        )
 
 
 def streaming_ecl_summary(spark: SparkSession, tables_dir: str, work_dir: str | None = None,

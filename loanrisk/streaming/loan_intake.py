@@ -20,7 +20,7 @@ from loanrisk.operators import intake
 from loanrisk.operators.ordering import with_positions
 from loanrisk.sources import schemas, storage
 from loanrisk.sources.tables import read_table, table_path
-from loanrisk.streaming.common import EPOCH_ID_SPAN, file_stream, read_log, run_to_end, write_epoch
+from loanrisk.streaming.common import file_stream, highest_id, read_log, run_to_end, write_epoch
 
 _LOG_SCHEMA = T.StructType(
     [*schemas.LOAN_BATCH.fields, T.StructField("borrower_id", T.LongType()),
@@ -55,7 +55,8 @@ class LoanIntake:
         fresh = valid.join(self.loans.select("loan_code"), "loan_code", "left_anti")
         first = intake.first_line_per_code(fresh)
         ranked = with_positions(first, ["loan_code"], name="_rank")
-        candidate = F.lit(self.base_id) + F.lit(int(epoch_id) * EPOCH_ID_SPAN) + F.col("_rank")
+        earlier = read_log(self.spark, self.log_dir, _LOG_SCHEMA, before=epoch_id)
+        candidate = F.lit(highest_id(earlier, self.base_id)) + F.col("_rank")
         log = ranked.withColumn("candidate_id", candidate.cast("long")).withColumn("epoch", F.lit(int(epoch_id)))
         write_epoch(log.select(*_LOG_SCHEMA.names), self.log_dir, epoch_id)
 
@@ -74,8 +75,12 @@ class LoanIntake:
         return read_log(self.spark, self.quarantine_dir, _QUARANTINE_SCHEMA).drop("epoch")
 
     def loans_table(self) -> DataFrame:
-        """Stored loans plus one row per new valid code seen so far."""
-        log = read_log(self.spark, self.log_dir, _LOG_SCHEMA)
+        """Stored loans plus one row per new valid code seen so far.
+
+        A code of the log that is stored by now, because an earlier result was
+        published as the loans table, is not added again.
+        """
+        log = read_log(self.spark, self.log_dir, _LOG_SCHEMA).join(self.loans.select("loan_code"), "loan_code", "left_anti")
         rest = [c for c in schemas.LOAN_BATCH.names if c not in ("loan_code", "created_at")] + ["borrower_id"]
         best = F.min(F.struct(F.col("created_at").isNull().alias("_late"), "created_at", *rest)).alias("line")
         first_id = F.min(F.struct("epoch", "candidate_id")).alias("first")

@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from loanrisk.functions.numeric import to_decimal
 from loanrisk.operators import merges
 from loanrisk.operators.ordering import with_positions
 from loanrisk.sources import schemas, storage
 from loanrisk.sources.tables import read_table, table_path
-from loanrisk.streaming.common import EPOCH_ID_SPAN, file_stream, read_log, run_to_end, write_epoch
+from loanrisk.streaming.common import file_stream, highest_id, read_log, run_to_end, write_epoch
 
 _BEST = T.StructType([
     T.StructField("scored_at", T.TimestampNTZType()), T.StructField("_has_pd", T.BooleanType()),
@@ -53,7 +54,8 @@ class ScoreMerge:
         best = batch.groupBy("borrower_code").agg(F.max(_best_line(batch)).alias("b"))
         fresh = best.join(self.predictions.select("borrower_code").distinct().withColumn("_stored", F.lit(True)), "borrower_code", "left")
         new_codes = with_positions(fresh.filter(F.col("_stored").isNull()).select("borrower_code"), ["borrower_code"], "_rank")
-        candidate = (F.lit(self.base_id) + F.lit(int(epoch_id) * EPOCH_ID_SPAN) + F.col("_rank")).cast("long")
+        earlier = read_log(self.spark, self.log_dir, _LOG_SCHEMA, before=epoch_id)
+        candidate = (F.lit(highest_id(earlier, self.base_id)) + F.col("_rank")).cast("long")
         log = fresh.join(new_codes.select("borrower_code", candidate.alias("candidate_id")), "borrower_code", "left")
         write_epoch(log.select("borrower_code", "b", "candidate_id"), self.log_dir, epoch_id)
 
@@ -68,15 +70,15 @@ class ScoreMerge:
         run_to_end(query)
 
     def predictions_table(self) -> DataFrame:
-        """Stored predictions with every delivered score merged so far."""
+        """Stored predictions with every delivered score merged so far; each new code is added once."""
         log = read_log(self.spark, self.log_dir, _LOG_SCHEMA)
         per_code = log.groupBy("borrower_code").agg(
             F.max("b").alias("b"), F.min(F.struct("epoch", "candidate_id")).alias("first")
         )
         source = per_code.select(
             "borrower_code",
-            F.round(F.col("b._pd"), 6).try_cast(schemas.PROB).alias("pd_12m"),
-            F.round(F.col("b.pd_lifetime"), 6).try_cast(schemas.PROB).alias("pd_lifetime"),
+            to_decimal("b._pd", 6, schemas.PROB).alias("pd_12m"),
+            to_decimal("b.pd_lifetime", 6, schemas.PROB).alias("pd_lifetime"),
             F.col("b.scorecard_points").alias("scorecard_points"), F.col("b.model_type").alias("model_type"),
             F.col("first.candidate_id").alias("candidate_id"),
         )
@@ -90,7 +92,8 @@ class ScoreMerge:
               for c in ("pd_12m", "pd_lifetime", "scorecard_points", "model_type")],
             "calc_date",
         )
-        inserted = source.filter(F.col("candidate_id").isNotNull()).select(
+        fresh = source.filter(F.col("candidate_id").isNotNull()).join(self.predictions.select("borrower_code"), "borrower_code", "left_anti")
+        inserted = fresh.select(
             F.col("candidate_id").alias("pred_id"), "borrower_code", "pd_12m", "pd_lifetime", "scorecard_points",
             "model_type", F.lit(self.run_date).alias("calc_date"),
         )

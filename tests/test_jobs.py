@@ -49,9 +49,9 @@ def test_provision_rerun_leaves_one_snapshot(spark, sf001, out_dir):
     a = _rows(provisioning.provision_ecl(spark, sf001, out_dir))
     b = provisioning.provision_ecl(spark, sf001, out_dir)
     assert a == _rows(b)
-    assert storage.read_current(spark, f"{out_dir}/ecl_impairment").count() == len(a)
-    assert storage.read_current(spark, f"{out_dir}/staging_report").count() == 3
-    assert storage.read_current(spark, f"{out_dir}/top_exposures_report").count() == 50
+    assert spark.read.parquet(f"{out_dir}/ecl_impairment").count() == len(a)
+    assert spark.read.parquet(f"{out_dir}/staging_report").count() == 3
+    assert spark.read.parquet(f"{out_dir}/top_exposures_report").count() == 50
     assert b.select("ecl_id").distinct().count() == len(a)
 
 
@@ -89,7 +89,11 @@ def test_ecl_movement_adds_up(spark, sf001):
 @pytest.fixture(scope="module")
 def flow(spark, sf001):
     rows = woe.labelled_training_set(read_table(spark, sf001, "loans"), read_table(spark, sf001, "borrowers"))
-    return scorecard.ScorecardFlow(spark, rows, tempfile.mkdtemp(prefix="flow-"))
+    flow = scorecard.ScorecardFlow(spark, rows, tempfile.mkdtemp(prefix="flow-"))
+    with pytest.raises(FileNotFoundError):
+        flow.dataset()
+    flow.write_dataset()
+    return flow
 
 
 def _check_bin_laws(bins, total_rows):
@@ -131,7 +135,7 @@ def test_monotonic_bins(spark, sf001):
 def test_woe_dataset_and_logistic_gradient(spark, flow):
     data = flow.dataset()
     rows = {r.loan_id: r for r in data.collect()}
-    assert len(rows) == flow.rows.count()
+    assert {k: r.borrower_code for k, r in rows.items()} == {r.loan_id: r.borrower_code for r in flow.rows.collect()}
     model, features = flow.logistic()
     train, _ = flow.train_and_holdout()
     x = np.array([[r[f] for f in features] for r in train.collect()])
