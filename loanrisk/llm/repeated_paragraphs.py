@@ -1,12 +1,15 @@
 """Paragraphs that repeat, exactly or nearly, within and across documents.
 
-A paragraph is a line of text. MinHash signatures over word shingles are cut
-into bands. Different paragraphs that agree in a band are compared, and
-those alike form classes of which one occurrence stays.
+A paragraph is a long sentence, or the short ones between two long ones, so
+a passage pasted into another text still has the same paragraphs. MinHash
+signatures over word shingles are cut into bands. Different paragraphs that
+agree in a band are compared, and those alike form classes of which one
+occurrence stays.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -19,6 +22,7 @@ from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
 
 HASHES = 24
+SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 
 
 def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) -> int:
@@ -27,6 +31,23 @@ def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) ->
     return max(fits, default=1)
 
 
+def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes]]]:
+    """Start, end and words of each paragraph of ``min_words`` words or more.
+
+    Only the sentences themselves decide where a paragraph ends, never what comes before them.
+    """
+    found, start, end, short = [], 0, 0, []
+    for sentence in SENTENCE.finditer(text or ""):
+        words = texts.words(sentence[0])
+        if len(words) >= min_words:
+            found += [(start, end, short), (*sentence.span(), words)]
+            short = []
+        else:
+            start, end = start if short else sentence.start(), sentence.end()
+            short += words
+    return [p for p in [*found, (start, end, short)] if len(p[2]) >= min_words]
+
+
 def shingle_hashes(paragraphs: list[list[bytes]], shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all runs of ``shingle`` words within each paragraph, and where each paragraph's begin."""
     hashed = np.frombuffer(b"".join(xxhash.xxh3_64_digest(w) for words in paragraphs for w in words), np.uint64)
@@ -57,30 +78,26 @@ def band_hashes(paragraphs: list[list[bytes]], shingle: int, rows: int, seed: in
 def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> DataFrame:
     """One row per paragraph of ``min_words`` words or more: place, content digest and bands."""
 
-    def described(places: list[tuple], paragraphs: list[list[bytes]]) -> pd.DataFrame:
+    def described(places: list[tuple], contents: list[list[bytes]]) -> pd.DataFrame:
         out = pd.DataFrame(places, columns=["doc_id", "position", "start", "end"]).astype({"doc_id": "Int64"})
         return out.assign(
-            n_words=[len(words) for words in paragraphs], digest=[xxhash.xxh3_128_digest(b" ".join(words)) for words in paragraphs],
-            bands=list(band_hashes(paragraphs, shingle, rows)),
+            n_words=[len(words) for words in contents], digest=[xxhash.xxh3_128_digest(b" ".join(words)) for words in contents],
+            bands=list(band_hashes(contents, shingle, rows)),
         )
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, paragraphs, together = [], [], 0
+        places, contents, together = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.doc_id, batch.text):
-                start = 0
-                for position, line in enumerate((text or "").split("\n")):
-                    words = texts.words(line)
-                    if len(words) >= min_words:
-                        places.append((doc_id, position, start, start + len(line)))
-                        paragraphs.append(words)
-                        together += len(words)
-                    start += len(line) + 1
+                for position, (start, end, words) in enumerate(paragraphs(text, min_words)):
+                    places.append((doc_id, position, start, end))
+                    contents.append(words)
+                    together += len(words)
                 if together > 1 << 15:
-                    yield described(places, paragraphs)
-                    places, paragraphs, together = [], [], 0
-        if paragraphs:
-            yield described(places, paragraphs)
+                    yield described(places, contents)
+                    places, contents, together = [], [], 0
+        if contents:
+            yield described(places, contents)
 
     schema = "doc_id long, position int, start int, end int, n_words int, digest binary, bands array<long>"
     return docs.mapInPandas(cut, schema)
@@ -92,8 +109,14 @@ def _alike(left: str, right: str, similarity: float, short: int) -> Column:
     jaccard = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
     length = F.greatest(F.length(f"{left}.content"), F.length(f"{right}.content"))
     few = F.greatest(F.size(a), F.size(b)) <= short
-    edits = F.levenshtein(f"{left}.content", f"{right}.content")
-    return (jaccard >= similarity) | F.when(few, edits <= (1 - similarity) * length).otherwise(False)
+    most = F.floor(F.round((1 - similarity) * length, 6)).cast("int")
+    edits = F.call_function("levenshtein", F.col(f"{left}.content"), F.col(f"{right}.content"), most)  # -1 if more
+    return (jaccard >= similarity) | F.when(few, edits >= 0).otherwise(False)
+
+
+def _close(left: str, right: str, similarity: float) -> Column:
+    """Whether two sizes are close enough for their paragraphs to be alike."""
+    return F.least(left, right) >= (similarity - 1e-9) * F.greatest(left, right)
 
 
 def repeated_paragraphs(
@@ -101,10 +124,10 @@ def repeated_paragraphs(
 ) -> DataFrame:
     """Every paragraph with an exact or near copy elsewhere, in a class with its copies.
 
-    Columns: ``doc_id``, ``position`` (line number from 0), ``start``, ``end`` (code points), ``n_words``,
+    Columns: ``doc_id``, ``position`` (number in the text, from 0), ``start``, ``end`` (code points), ``n_words``,
     ``class_doc_id`` and ``class_position`` (the first occurrence in the class) and ``kept`` (true for that one).
 
-    Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short lines repeat by chance. Two paragraphs are
+    Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short ones repeat by chance. Two paragraphs are
     alike if their ``shingle``-word shingles have a Jaccard similarity of ``similarity``, or, with up to ``short``
     shingles, of which one edited word changes many, if their texts have it by edit distance. Null and empty
     texts have no paragraphs.
@@ -156,9 +179,12 @@ def repeated_paragraphs(
     links, found = linked_by(links, led.where("x != y").select(F.col("digest").alias("a"), F.col("leader").alias("b")))
     members = classed(shared.select("band", "digest"), found, "digest", "class")
     mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    members = texts.stored(members.join(mixed.select("band"), "band"), "paragraph_members")
-    left, right = (members.select("band", F.col("digest").alias(d), F.col("class").alias(c)) for d, c in (("a", "x"), ("b", "y")))
-    _, links = linked_by(links, left.join(right, "band").where("x < y"))
+    sizes = content.select("digest", F.size("shingles").alias("shingles"), F.length("content").alias("length"))
+    members = texts.stored(members.join(mixed.select("band"), "band").join(sizes, "digest"), "paragraph_members")
+    left = members.select("band", F.col("digest").alias("a"), F.col("class").alias("x"), F.col("shingles").alias("n"), F.col("length").alias("long"))
+    right = members.select("band", F.col("digest").alias("b"), F.col("class").alias("y"), "shingles", "length")
+    close = _close("n", "shingles", similarity) | (_close("long", "length", similarity) & (F.greatest("n", "shingles") <= short))
+    _, links = linked_by(links, left.join(right, "band").where((F.col("x") < F.col("y")) & close))
 
     linked = contents.join(links, contents.digest == links.node, "left").select(
         "digest", "copies", "first", F.coalesce("component", "digest").alias("component")

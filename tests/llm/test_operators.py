@@ -134,11 +134,22 @@ def test_repeated_paragraphs(spark):
     texts = [*ODD[:4], f"intro\n{shared}", f"{shared.upper()}\n{other}", shared.replace(" ", " new ", 1), "too short to count\nintro"]
     docs = _docs(spark, texts)
     found = {(r.doc_id, r.position): (r.class_doc_id, r.kept) for r in repeated_paragraphs.repeated_paragraphs(docs).collect()}
-    assert found == {(4, 1): (4, True), (5, 0): (4, False), (6, 0): (4, False)}
+    assert found == {(4, 0): (4, True), (5, 0): (4, False), (6, 0): (4, False)}
     left = {r.doc_id: r.text for r in repeated_paragraphs.drop_repeated_paragraphs(docs).collect()}
     assert left == {**dict(enumerate(texts)), 5: f"\n{other}", 6: ""}
 
 
+def test_a_passage_has_the_same_paragraphs_in_any_text():
+    long, short = f"{_prose(25, 2)}.", f"{_prose(12, 3)}. {_prose(12, 4)}!"
+    passage = f"{long} {short}\n{long}"
+    for text in (passage, f"Before. {passage} After.", f"{_prose(40, 5)}?\n\n{passage}\n{_prose(40, 6)}"):
+        found = repeated_paragraphs.paragraphs(text, 20)
+        inside = [text[start:end] for start, end, _ in found if text[start:end] in passage]
+        assert inside == [long, short, long]
+        assert all(text[start:end].encode().split() == words for start, end, words in found)
+    assert [repeated_paragraphs.paragraphs(t, 20) for t in ODD[:4]] == [[]] * 4
+
+
 def test_top_k_matches_all_scores(spark):
     rng = np.random.default_rng(1)
     vectors = [list(map(float, v)) for v in rng.normal(size=(60, 6)).round(1)] + [[1.0] * 6] * 20
