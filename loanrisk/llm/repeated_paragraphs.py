@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
 
-HASHES = 24
+HASHES = 36
 SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE)
 
 
@@ -103,94 +103,73 @@ def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> Dat
     return docs.mapInPandas(cut, schema)
 
 
-def _alike(left: str, right: str, similarity: float, short: int) -> Column:
-    """Exact Jaccard similarity of the shingles, or for short paragraphs similarity by edit distance."""
-    a, b = F.col(f"{left}.shingles"), F.col(f"{right}.shingles")
-    jaccard = F.size(F.array_intersect(a, b)) / F.size(F.array_union(a, b))
-    length = F.greatest(F.length(f"{left}.content"), F.length(f"{right}.content"))
-    few = F.greatest(F.size(a), F.size(b)) <= short
-    most = F.floor(F.round((1 - similarity) * length, 6)).cast("int")
-    edits = F.call_function("levenshtein", F.col(f"{left}.content"), F.col(f"{right}.content"), most)  # -1 if more
-    return (jaccard >= similarity) | F.when(few, edits >= 0).otherwise(False)
+def _alike(left: str, right: str, similarity: float) -> Column:
+    """Whether two sets of shingles have this Jaccard similarity; their sizes alone rule out most pairs."""
+    a, b = F.size(left), F.size(right)
+    common = F.size(F.array_intersect(left, right))
+    enough = (similarity - 1e-9) / (1 + similarity)  # of both sizes together
+    return (F.least(a, b) >= (similarity - 1e-9) * F.greatest(a, b)) & (common >= enough * (a + b))
 
 
-def _close(left: str, right: str, similarity: float) -> Column:
-    """Whether two sizes are close enough for their paragraphs to be alike."""
-    return F.least(left, right) >= (similarity - 1e-9) * F.greatest(left, right)
+def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
+    """``digest`` and ``shingles`` (distinct hashes) of the paragraphs whose place ``wanted`` gives."""
 
+    @F.pandas_udf("struct<found binary, shingles array<long>>")
+    def described(content: pd.Series) -> pd.DataFrame:
+        found = [texts.words(c) for c in content]
+        sets = [np.unique(shingle_hashes([w], shingle)[0]).view(np.int64) if len(w) >= shingle else None for w in found]
+        return pd.DataFrame({"found": [xxhash.xxh3_128_digest(b" ".join(w)) for w in found], "shingles": sets})
 
-def repeated_paragraphs(
-    docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8, short: int = 100,
-) -> DataFrame:
+    content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
+    sets = docs.join(wanted, "doc_id").select("digest", described(content).alias("of")).select("digest", "of.*")
+    return sets.where("digest = found").drop("found").dropDuplicates(["digest"])  # an id may stand on several texts
+
+
+def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
     """Every paragraph with an exact or near copy elsewhere, in a class with its copies.
 
     Columns: ``doc_id``, ``position`` (number in the text, from 0), ``start``, ``end`` (code points), ``n_words``,
     ``class_doc_id`` and ``class_position`` (the first occurrence in the class) and ``kept`` (true for that one).
 
-    Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short ones repeat by chance. Two paragraphs are
-    alike if their ``shingle``-word shingles have a Jaccard similarity of ``similarity``, or, with up to ``short``
-    shingles, of which one edited word changes many, if their texts have it by edit distance. Null and empty
-    texts have no paragraphs.
+    Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short ones repeat by chance. Two
+    paragraphs are alike if their sets of ``shingle``-word shingles have a Jaccard similarity of ``similarity``. Null
+    and empty texts have no paragraphs. Those that only rows without an id have are matched with exact copies alone.
 
-    A paragraph is first compared with the most frequent one it shares a band with, then with those of its other
-    bands, and last with the other members of its bands. Each step leaves out what the steps before have already
-    put into one class, so a large group of variants makes few pairs.
+    Equal paragraphs are compared once. Each is first compared with the most frequent one of each band, which puts
+    most variants of a text into one class. Within a band, only members of different classes are then compared, in
+    the join itself, so that no pairs but the alike ones are ever written.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     places = texts.stored(_paragraphs(docs, max(min_words, shingle), shingle, band_rows(similarity)), "paragraphs")
-    contents = texts.stored(
-        places.groupBy("digest").agg(
-            F.count("*").alias("copies"), F.min(F.struct("doc_id", "position", "start", "end")).alias("first"),
-            F.first("bands").alias("bands"),
-        ), "paragraph_contents",
-    )
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position", "start", "end")
+    contents = places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.first("bands").alias("bands"))
+    contents = texts.stored(contents, "paragraph_contents")
+
     keys = contents.select("digest", "copies", F.explode("bands").alias("band"))
     leaders = keys.groupBy("band").agg(F.max(F.struct("copies", "digest")).alias("leader"), F.count("*").alias("n"))
-    shared = keys.join(leaders.where("n > 1"), "band").select("band", "digest", "leader")
+    shared = keys.join(leaders.where("n > 1"), "band").select("band", "digest", F.col("leader.digest").alias("leader"))
     shared = texts.stored(shared, "paragraph_bands")
-
     wanted = contents.join(shared.select("digest").distinct(), "digest").select("digest", "first.*")
-    shingles = F.pandas_udf(
-        lambda content: pd.Series([np.unique(shingle_hashes([texts.words(c)], shingle)[0]).view(np.int64) for c in content]), "array<long>"
-    )
-    content = docs.join(wanted, "doc_id").select("digest", F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("content"))
-    content = texts.stored(content.dropDuplicates(["digest"]).withColumn("shingles", shingles("content")), "paragraph_texts")
-
-    def compare(pairs: DataFrame) -> DataFrame:
-        left, right = content.alias("l"), content.alias("r")
-        both = pairs.join(left, F.col("a") == F.col("l.digest")).join(right, F.col("b") == F.col("r.digest"))
-        return both.select("a", "b", _alike("l", "r", similarity, short).alias("alike"))
-
-    def linked_by(links: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """The links with those found among ``pairs``, and the class of each linked digest."""
-        ordered = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
-        links = texts.stored(links.union(compare(ordered).where("alike").select("a", "b")), "paragraph_links")
-        return links, connected_components(links, "paragraph_classes")
-
-    def classed(rows: DataFrame, classes: DataFrame, digest: str, name: str) -> DataFrame:
-        """Add the class of column ``digest``; an unlinked digest is its own."""
-        found = classes.select(F.col("node").alias(digest), F.col("component").alias("of"))
-        return rows.join(found, digest, "left").withColumn(name, F.coalesce("of", digest)).drop("of")
-
-    nothing = shared.select(F.col("digest").alias("a"), F.col("digest").alias("b")).limit(0)
-    first = shared.groupBy("digest").agg(F.max("leader").alias("leader")).select(F.col("digest").alias("a"), F.col("leader.digest").alias("b"))
-    links, found = linked_by(nothing, first)
-    led = classed(classed(shared.select("digest", F.col("leader.digest").alias("leader")), found, "digest", "x"), found, "leader", "y")
-    links, found = linked_by(links, led.where("x != y").select(F.col("digest").alias("a"), F.col("leader").alias("b")))
-    members = classed(shared.select("band", "digest"), found, "digest", "class")
+    sets = texts.stored(_shingle_sets(docs, wanted, shingle), "paragraph_shingles")
+
+    a, b = (sets.select(F.col("digest").alias(d), F.col("shingles").alias(s)) for d, s in (("digest", "a"), ("leader", "b")))
+    led = shared.select("digest", "leader").where("digest != leader").distinct().join(a, "digest").join(b, "leader")
+    links = texts.stored(led.where(_alike("a", "b", similarity)).select("digest", "leader"), "paragraph_links")
+    classes = connected_components(links, "paragraph_classes").withColumnRenamed("node", "digest")
+
+    members = shared.select("band", "digest").join(classes, "digest", "left").withColumn("class", F.coalesce("component", "digest"))
     mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
-    sizes = content.select("digest", F.size("shingles").alias("shingles"), F.length("content").alias("length"))
-    members = texts.stored(members.join(mixed.select("band"), "band").join(sizes, "digest"), "paragraph_members")
-    left = members.select("band", F.col("digest").alias("a"), F.col("class").alias("x"), F.col("shingles").alias("n"), F.col("length").alias("long"))
-    right = members.select("band", F.col("digest").alias("b"), F.col("class").alias("y"), "shingles", "length")
-    close = _close("n", "shingles", similarity) | (_close("long", "length", similarity) & (F.greatest("n", "shingles") <= short))
-    _, links = linked_by(links, left.join(right, "band").where((F.col("x") < F.col("y")) & close))
-
-    linked = contents.join(links, contents.digest == links.node, "left").select(
+    members = members.join(mixed.select("band"), "band").join(sets, "digest").select("band", "digest", "class", "shingles")
+    members = texts.stored(members, "paragraph_members")
+    others = members.select("band", *(F.col(c).alias(f"other_{c}") for c in ("digest", "class", "shingles")))
+    across = members.join(others, "band").where((F.col("class") < F.col("other_class")) & _alike("shingles", "other_shingles", similarity))
+    classes = connected_components(links.union(across.select("digest", "other_digest")), "paragraph_classes")
+
+    linked = contents.join(classes, contents.digest == classes.node, "left").select(
         "digest", "copies", "first", F.coalesce("component", "digest").alias("component")
     )
-    classes = linked.groupBy("component").agg(F.sum("copies").alias("copies"), F.min("first").alias("class"))
-    classes = linked.select("digest", "component").join(classes.where("copies > 1"), "component").select("digest", "class")
+    firsts = linked.groupBy("component").agg(F.sum("copies").alias("copies"), F.min("first").alias("class"))
+    classes = linked.select("digest", "component").join(firsts.where("copies > 1"), "component").select("digest", "class")
     same = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("position") == F.col("class.position"))
     return places.join(classes, "digest").select(
         "doc_id", "position", "start", "end", "n_words",

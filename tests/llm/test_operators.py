@@ -139,6 +139,30 @@ def test_repeated_paragraphs(spark):
     assert left == {**dict(enumerate(texts)), 5: f"\n{other}", 6: ""}
 
 
+def test_chains_of_edited_paragraphs_match_all_pairs(spark):
+    rng, texts = random.Random(3), [_prose(90, s, "abcdefghijklmnop") for s in range(3)]
+    for _ in range(60):
+        words = rng.choice(texts).split()
+        words[rng.randrange(90)] = "edited%d" % rng.randrange(1000)
+        texts.append(" ".join(words))
+    sets = [set(zip(*(t.split()[i:] for i in range(5)))) for t in texts]
+    first = list(range(len(texts)))
+    for a, b in itertools.combinations(range(len(texts)), 2):
+        if len(sets[a] & sets[b]) >= 0.8 * len(sets[a] | sets[b]):
+            low, high = sorted((first[a], first[b]))
+            first = [low if f == high else f for f in first]
+    found = repeated_paragraphs.repeated_paragraphs(_docs(spark, texts)).collect()
+    assert {r.doc_id: r.class_doc_id for r in found} == {i: f for i, f in enumerate(first) if first.count(f) > 1}
+
+
+def test_rows_without_an_id_or_with_a_repeated_one_keep_their_paragraphs_apart(spark):
+    shared, other = _prose(60, 8, "abcdefghijklmnop"), _prose(60, 9, "abcdefghijklmnop")
+    rows = [(None, shared), (1, other), (1, shared), (2, "new " + shared), (None, None)]
+    found = repeated_paragraphs.repeated_paragraphs(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.class_doc_id, r.kept) for r in found) == [(0, 1, False), (1, 1, True), (2, 1, False)]
+    assert repeated_paragraphs.repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
 def test_a_passage_has_the_same_paragraphs_in_any_text():
     long, short = f"{_prose(25, 2)}.", f"{_prose(12, 3)}. {_prose(12, 4)}!"
     passage = f"{long} {short}\n{long}"
