@@ -22,7 +22,8 @@ from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
 
 HASHES = 36
-SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE)
+#: White space is ASCII only, as between words, so that a paragraph's words are those of its sentences.
+SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE | re.ASCII)
 
 
 def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) -> int:

@@ -163,6 +163,13 @@ def test_rows_without_an_id_or_with_a_repeated_one_keep_their_paragraphs_apart(s
     assert repeated_paragraphs.repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_near_copies_with_no_break_spaces_between_sentences(spark):
+    sentences = [_prose(15, s, "abcdefghijklmnop") for s in range(6)]
+    texts = [".\u00a0".join(sentences), ".\u00a0".join([*sentences[:5], sentences[5] + " edited"])]
+    found = repeated_paragraphs.repeated_paragraphs(_docs(spark, texts)).collect()
+    assert {(r.doc_id, r.class_doc_id, r.start, r.end, r.kept) for r in found} == {(i, 0, 0, len(t), i == 0) for i, t in enumerate(texts)}
+
+
 def test_a_passage_has_the_same_paragraphs_in_any_text():
     long, short = f"{_prose(25, 2)}.", f"{_prose(12, 3)}. {_prose(12, 4)}!"
     passage = f"{long} {short}\n{long}"
