@@ -5,6 +5,10 @@ a passage pasted into another text still has the same paragraphs. MinHash
 signatures over word shingles are cut into bands. Different paragraphs that
 agree in a band are compared, and those alike form classes of which one
 occurrence stays.
+
+A passage of short sentences among other short ones, or one pasted into the
+middle of a line, is only a part of its paragraph. Overlapping passages, cut
+where their own words say, find such copies in what the paragraphs leave.
 """
 
 from __future__ import annotations
@@ -17,11 +21,14 @@ import pandas as pd
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType
 
 from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
 
 HASHES = 36
+#: With this many words between cuts at most, any run of 50 words holds a whole passage of 20 or more.
+REACH = 8
 #: White space is ASCII only, as between words, so that a paragraph's words are those of its sentences.
 SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE | re.ASCII)
 
@@ -49,6 +56,42 @@ def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[by
     return [p for p in [*found, (start, end, short)] if len(p[2]) >= min_words]
 
 
+def passages(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends, numbers of words and content hashes of overlapping passages of ``min_words`` words or a few more, in order.
+
+    A text may be cut before each sentence and, where ``REACH`` words in a row start none, before the one of them with
+    the lowest hash. A passage runs from each cut to the first one that makes it long enough, and back from each
+    sentence end likewise. As only nearby words decide on a cut, texts that share a run of words share the passages in it.
+    """
+    words = texts.words(text)
+    n = len(words)
+    if n < min_words:
+        return (*np.empty((3, 0), int), np.empty(0, np.int64))
+    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
+    blank = (codes == 32) | (codes >= 9) & (codes <= 13)
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    lines, closing = np.cumsum(codes == 10)[starts], codes[ends - 1]
+    opens = np.ones(n + 1, bool)
+    opens[1:-1] = (lines[1:] != lines[:-1]) | ((closing == ord(".")) | (closing == ord("!")) | (closing == ord("?")))[:-1]
+    hashed = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
+    rank = np.where(opens[:-1], np.uint64(0), hashed)
+    lowest = np.lib.stride_tricks.sliding_window_view(rank, min(REACH, n)).argmin(axis=1)
+    cut = opens.copy()
+    cut[np.arange(len(lowest)) + lowest] = True
+    cuts, closes = np.flatnonzero(cut), np.flatnonzero(opens)
+    first, last = cuts[cuts + min_words <= n], closes[closes >= min_words]
+    begin = np.concatenate([first, cuts[np.searchsorted(cuts, last - min_words, "right") - 1]])
+    end = np.concatenate([cuts[np.searchsorted(cuts, first + min_words)], last])
+    begin, end = np.divmod(np.unique(begin * (n + 1) + end), n + 1)
+
+    factor = 0x9E3779B97F4A7C15
+    power, inverse = (np.cumprod(np.full(n, f, np.uint64)) for f in (factor, pow(factor, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * power)])
+    keys = (sums[end] - sums[begin]) * inverse[begin]
+    return starts[begin], ends[end - 1], end - begin, (keys ^ keys >> np.uint64(32)).view(np.int64)
+
+
 def shingle_hashes(paragraphs: list[list[bytes]], shingle: int) -> tuple[np.ndarray, np.ndarray]:
     """64-bit hashes of all runs of ``shingle`` words within each paragraph, and where each paragraph's begin."""
     hashed = np.frombuffer(b"".join(xxhash.xxh3_64_digest(w) for words in paragraphs for w in words), np.uint64)
@@ -77,10 +120,15 @@ def band_hashes(paragraphs: list[list[bytes]], shingle: int, rows: int, seed: in
 
 
 def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> DataFrame:
-    """One row per paragraph of ``min_words`` words or more: place, content digest and bands."""
+    """One row per paragraph of ``min_words`` words or more: place, content digest, bands and passages.
+
+    A passage is listed with the last paragraph that does not start after it, or else the first one. ``number`` is the
+    position of the first one listed; they count on from the paragraphs of the text.
+    """
+    columns = ["doc_id", "position", "start", "end", "number", "starts", "ends", "sizes", "keys"]
 
     def described(places: list[tuple], contents: list[list[bytes]]) -> pd.DataFrame:
-        out = pd.DataFrame(places, columns=["doc_id", "position", "start", "end"]).astype({"doc_id": "Int64"})
+        out = pd.DataFrame(places, columns=columns).astype({"doc_id": "Int64"})
         return out.assign(
             n_words=[len(words) for words in contents], digest=[xxhash.xxh3_128_digest(b" ".join(words)) for words in contents],
             bands=list(band_hashes(contents, shingle, rows)),
@@ -90,8 +138,12 @@ def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> Dat
         places, contents, together = [], [], 0
         for batch in batches:
             for doc_id, text in zip(batch.doc_id, batch.text):
-                for position, (start, end, words) in enumerate(paragraphs(text, min_words)):
-                    places.append((doc_id, position, start, end))
+                found = paragraphs(text, min_words)
+                listed = passages(text, min_words)
+                bounds = [0, *np.searchsorted(listed[0], [p[0] for p in found[1:]]).tolist(), len(listed[0])]
+                for position, (start, end, words) in enumerate(found):
+                    low, high = bounds[position : position + 2]
+                    places.append((doc_id, position, start, end, len(found) + low, *(x[low:high] for x in listed)))
                     contents.append(words)
                     together += len(words)
                 if together > 1 << 15:
@@ -100,7 +152,8 @@ def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> Dat
         if contents:
             yield described(places, contents)
 
-    schema = "doc_id long, position int, start int, end int, n_words int, digest binary, bands array<long>"
+    schema = "doc_id long, position int, start int, end int, number int, starts array<int>, ends array<int>, sizes array<int>, keys array<long>"
+    schema += ", n_words int, digest binary, bands array<long>"
     return docs.mapInPandas(cut, schema)
 
 
@@ -126,12 +179,37 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
     return sets.where("digest = found").drop("found").dropDuplicates(["digest"])  # an id may stand on several texts
 
 
+def _repeated_passages(places: DataFrame, classes: DataFrame) -> DataFrame:
+    """Passages that repeat in what is left without the copies of paragraphs, each with its first occurrence."""
+    repeated = places.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    listed = places.select(
+        "doc_id", "digest", F.col("position").alias("within"), F.col("end").alias("until"), F.col("start").alias("since"),
+        "number", F.posexplode(F.arrays_zip("starts", "ends", "sizes", "keys")).alias("i", "p"),
+    ).select(
+        "doc_id", "digest", "within", (F.col("number") + F.col("i")).alias("position"), F.col("p.starts").alias("start"),
+        F.col("p.ends").alias("end"), F.col("p.sizes").alias("n_words"), F.col("p.keys").alias("key"),
+        ((F.col("p.starts") >= F.col("since")) & (F.col("p.ends") <= F.col("until"))).alias("inside"),
+    )
+    found = texts.stored(listed.join(repeated, "key"), "passages")
+    copy = ~(F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("within") == F.col("class.position")))
+    left = found.join(classes, "digest", "left").where(~(F.col("inside") & F.coalesce(copy & F.col("class").isNotNull(), F.lit(False))))
+    left = texts.stored(left.select("key", "doc_id", "position", "start", "end", "n_words"), "passages_left")
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position", "start", "end")
+    firsts = left.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("class"), F.max(place).alias("last"))
+    apart = ~F.col("last.doc_id").eqNullSafe(F.col("class.doc_id")) | (F.col("last.start") >= F.col("class.end")) | F.col("last.unnamed")
+    return left.join(firsts.where((F.col("n") > 1) & apart).select("key", "class"), "key")
+
+
 def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
-    """Every paragraph with an exact or near copy elsewhere, in a class with its copies.
+    """Every paragraph with an exact or near copy elsewhere, and every passage with an exact one, in a class with its copies.
 
     Columns: ``doc_id``, ``position`` (number in the text, from 0), ``start``, ``end`` (code points), ``n_words``,
     ``class_doc_id`` and ``class_position`` (the first occurrence in the class) and ``kept`` (true for that one).
 
+    Passages are parts of a text that may overlap, numbered after its paragraphs. They are listed if they repeat in what
+    is left without the copies of paragraphs, so that any run of 50 words that two texts share is found with the default
+    ``min_words``. One that overlaps the first occurrence is kept with it.
+
     Paragraphs of fewer than ``min_words`` (or ``shingle``) words are left alone: short ones repeat by chance. Two
     paragraphs are alike if their sets of ``shingle``-word shingles have a Jaccard similarity of ``similarity``. Null
     and empty texts have no paragraphs. Those that only rows without an id have are matched with exact copies alone.
@@ -172,19 +250,36 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5,
     firsts = linked.groupBy("component").agg(F.sum("copies").alias("copies"), F.min("first").alias("class"))
     classes = linked.select("digest", "component").join(firsts.where("copies > 1"), "component").select("digest", "class")
     same = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("position") == F.col("class.position"))
-    return places.join(classes, "digest").select(
+    overlaps = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("start") < F.col("class.end"))
+    columns = ["doc_id", "position", "start", "end", "n_words", "class", "kept"]
+    repeats = places.join(classes, "digest").withColumn("kept", same).select(columns)
+    repeats = repeats.union(_repeated_passages(places, classes).withColumn("kept", overlaps).select(columns))
+    return repeats.select(
         "doc_id", "position", "start", "end", "n_words",
-        F.col("class.doc_id").alias("class_doc_id"), F.col("class.position").alias("class_position"), same.alias("kept"),
+        F.col("class.doc_id").alias("class_doc_id"), F.col("class.position").alias("class_position"), "kept",
     )
 
 
+@F.pandas_udf(ArrayType(IntegerType()))
+def _joined(starts: pd.Series, ends: pd.Series) -> pd.Series:
+    """Start, end, start, end, ... of the ranges that spans cover together."""
+
+    def joined(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        order = np.argsort(starts)
+        starts, ends = starts[order], np.maximum.accumulate(ends[order])
+        apart = starts[1:] > ends[:-1]
+        return np.stack([starts[np.append(True, apart)], ends[np.append(apart, True)]], axis=1).ravel()
+
+    return pd.Series([joined(*pair) for pair in zip(starts, ends)])
+
+
 def drop_repeated_paragraphs(docs: DataFrame, **options) -> DataFrame:
     """Documents with one occurrence of each class of alike paragraphs left in the whole corpus.
 
     Rows without an id and texts without repeats stay as they are.
     """
     spans = repeated_paragraphs(docs, **options).where("not kept").groupBy("doc_id")
-    spans = spans.agg(F.flatten(F.transform(F.array_sort(F.collect_set(F.struct("start", "end"))), lambda s: F.array(s.start, s.end))).alias("cut"))
+    spans = spans.agg(F.collect_list("start").alias("starts"), F.collect_list("end").alias("ends")).select("doc_id", _joined("starts", "ends").alias("cut"))
     joined = docs.alias("d").join(spans.alias("s"), F.col("d.doc_id") == F.col("s.doc_id"), "left")
     text = F.col("d.text")
     cut = F.coalesce(F.col("s.cut"), F.array().cast("array<int>"))

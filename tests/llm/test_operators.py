@@ -163,6 +163,28 @@ def test_rows_without_an_id_or_with_a_repeated_one_keep_their_paragraphs_apart(s
     assert repeated_paragraphs.repeated_paragraphs(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_passages_among_other_short_sentences_or_inside_a_line_are_found(spark):
+    short = lambda seed, n: " ".join(f"{_prose(9, 100 * seed + i, 'abcdefghijklmnop').capitalize()}." for i in range(n))
+    passage, unbroken = short(1, 7), _prose(50, 2, "abcdefghijklmnop")
+    texts = [f"{short(2, 9)} {passage} {short(3, 9)}", f"{short(4, 9)} {passage} {short(5, 9)}"]
+    texts += [f"{_prose(70, s, 'abcdefghijklmnop')} {unbroken} {_prose(70, s + 1, 'abcdefghijklmnop')}" for s in (6, 8)]
+    left = [r.text for r in repeated_paragraphs.drop_repeated_paragraphs(_docs(spark, texts)).orderBy("doc_id").collect()]
+    assert left[0::2] == texts[0::2] and left[1] == f"{short(4, 9)}  {short(5, 9)}"
+    before, after = texts[3].split(unbroken)
+    assert left[3].startswith(before) and left[3].endswith(after) and len(left[3].split()) <= 170
+
+
+def test_runs_of_50_words_share_a_passage():
+    for seed in range(300):
+        run, keys = _prose(50, seed, "abcdefghijklmnop"), []
+        for side in (1000, 2000):
+            text = f"{_prose(30, side + seed)} {run} {_prose(30, side + 500 + seed)}"
+            starts, ends, sizes, hashes = repeated_paragraphs.passages(text, 20)
+            assert [len(text[s:e].split()) for s, e in zip(starts, ends)] == sizes.tolist() and min(sizes) >= 20
+            keys.append(set(hashes.tolist()))
+        assert keys[0] & keys[1]
+
+
 def test_near_copies_with_no_break_spaces_between_sentences(spark):
     sentences = [_prose(15, s, "abcdefghijklmnop") for s in range(6)]
     texts = [".\u00a0".join(sentences), ".\u00a0".join([*sentences[:5], sentences[5] + " edited"])]
