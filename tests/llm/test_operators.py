@@ -99,6 +99,19 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[5] == "é mail [EMAIL], now" and [masked[i] for i in range(5)] == ODD
 
 
+def test_personal_data_in_other_notations_is_added(spark):
+    # Made-up addresses and numbers; the card is a published test number.
+    plain = ["mail user%d@example.com now", "host 10.0.0.%d is up", "card 4111 1111 1111 1111 no %d", "phone +49 30 12345%02d today", "order %d000123456 shipped"]
+    other = ["name (at) host dot com", "10,0,0,25", "3782 822463 10005", "030 1234 5678"]
+    texts = [p % i for i in range(10, 50) for p in plain]
+    texts += [f"{cue} {value}. Thanks" for cue, value in zip(("write to", "server", "card", "call"), other)] + ["order 12345678901 shipped"]
+    docs = _docs(spark, texts)
+    found = personal_data.find_personal_data(docs, personal_data.train_selector(docs)).orderBy("doc_id").collect()
+    added = [{(s.kind, r.text[s.start : s.end]) for s in r.spans if s not in r.base} for r in found[-5:]]
+    assert [r.base for r in found[-5:]] == [[]] * 5
+    assert added == [{pair} for pair in zip(personal_data.KINDS, other)] + [set()]
+
+
 def test_components(spark):
     rng = random.Random(6)
     links = [(rng.randrange(80), rng.randrange(80)) for _ in range(60)] + [(100 + i, 101 + i) for i in range(40)] + [(None, 1), (7, 7)]
