@@ -33,7 +33,7 @@ def plain_words(text: str | None) -> list[bytes]:
 class PassageIndex:
     """Suffix automaton over the words of several items, with the windows that end in each state."""
 
-    def __init__(self, items: list[tuple[str, list[bytes]]], window: int):
+    def __init__(self, items: list[tuple[str | None, list[bytes]]], window: int):
         self.word_ids: dict[bytes, int] = {}
         self.step: list[dict[int, int]] = [{}]
         self.link = [-1]
@@ -43,7 +43,7 @@ class PassageIndex:
             last = 0
             for word in word_ids:
                 last = self._extend(last, word)
-        self.windows: dict[int, dict[int, set[str]]] = defaultdict(lambda: defaultdict(set))
+        self.windows: dict[int, dict[int, set[str | None]]] = defaultdict(lambda: defaultdict(set))
         for name, word_ids in coded:
             self._add_windows(name, word_ids, min(window, len(word_ids)))
         self.windows = {state: dict(by_length) for state, by_length in self.windows.items()}
@@ -81,7 +81,7 @@ class PassageIndex:
             self.link[added] = target if exact else self._split(state, word, target)
         return added
 
-    def _add_windows(self, name: str, word_ids: list[int], size: int) -> None:
+    def _add_windows(self, name: str | None, word_ids: list[int], size: int) -> None:
         state = 0
         for i, word in enumerate(word_ids):
             state = self.step[state][word]
@@ -123,7 +123,7 @@ class PassageIndex:
             while hits and hits[-1][1] >= first:
                 first = min(first, hits.pop()[0])
             hits.append((first, i + 1))
-        return hits, {name for at, size in seen for name in self.windows[at][size]}
+        return hits, {name for at, size in seen for name in self.windows[at][size] if name is not None}
 
 
 def _join_ranges(ranges: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -166,7 +166,8 @@ def find_leaks(
 
     ``leak`` holds ``n_words``; ``hits``, the ranges of hit words as first, end, first, end, ...; ``spans``, the
     same ranges in code points; and ``items``, the ids of items with an occurring window as sorted strings.
-    Null and empty texts have no words, null and empty items no windows; repeated items count once by id.
+    Null and empty texts have no words, null and empty items no windows; repeated items count once by id. Items without
+    an id mark their words as hit too, but are not in ``items``.
 
     The automaton is broadcast. Items of more than ``index_chars`` characters together are dealt into blocks of
     about that size, and the documents pass one block after another, stored in between; the result is the same.
@@ -177,7 +178,7 @@ def find_leaks(
     blocks = max(1, math.ceil(chars / index_chars))
     docs = docs.withColumn("leak", F.lit(None).cast("struct<n_words:long,hits:array<int>,spans:array<int>,items:array<string>>"))
     for block in range(blocks):
-        rows = items.where(F.pmod(F.xxhash64("content"), F.lit(blocks)) == block).where("id is not null").collect()
+        rows = items.where(F.pmod(F.xxhash64("content"), F.lit(blocks)) == block).collect()
         scan = _scanner(spark, PassageIndex([(r.id, plain_words(r.content)) for r in rows], window))
         if block:
             docs = texts.stored(docs, "leaks")

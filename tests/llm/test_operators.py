@@ -55,6 +55,12 @@ def test_leaks_match_window_search(spark):
         assert (row.leak.n_words, row.n_hit, row.leak["items"]) == (len(words), len(hit), sorted(names))
 
 
+def test_items_without_an_id_are_hit_but_not_listed(spark):
+    items = spark.createDataFrame([(None, _prose(14, 2)), (3, _prose(14, 3))], "item_id long, text string")
+    found = decontamination.find_leaks(_docs(spark, [_prose(14, 2), _prose(14, 3)]), items).orderBy("doc_id")
+    assert [(r.n, r["items"]) for r in found.select(decontamination.n_hit().alias("n"), "leak.items").collect()] == [(14, []), (14, ["3"])]
+
+
 def test_blocks_of_items_give_the_same_leaks(spark):
     items = spark.createDataFrame([(i, _prose(15, i)) for i in range(6)], "item_id long, text string")
     docs = _docs(spark, [_prose(15, 2) + " x " + _prose(15, 4), *ODD[:3]])
