@@ -49,12 +49,15 @@ def current_predictions(predictions: DataFrame, columns: list[str] | None = None
     )
 
 
-def ecl_inputs(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame) -> DataFrame:
-    """One provisioning input row per scored loan; unscored loans are dropped."""
+def ecl_inputs(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame, loan_columns: tuple[str, ...] = ()) -> DataFrame:
+    """One provisioning input row per scored loan; unscored loans are dropped.
+
+    ``loan_columns`` names further loan columns to carry along.
+    """
     b = borrowers.select("borrower_id", "borrower_code", "annual_income", "credit_score_bureau")
     l = loans.select(
         "loan_id", "loan_code", "borrower_id", "loan_amount", "current_balance",
-        "collateral_value", "days_past_due", "is_defaulted",
+        "collateral_value", "days_past_due", "is_defaulted", *loan_columns,
     )
     scored = b.join(current_predictions(predictions), "borrower_code")
     return (
@@ -62,7 +65,7 @@ def ecl_inputs(loans: DataFrame, borrowers: DataFrame, predictions: DataFrame) -
         .select(
             "loan_id", "loan_code", "borrower_code", "annual_income", "credit_score_bureau",
             "loan_amount", "current_balance", "collateral_value", "days_past_due", "is_defaulted",
-            "pd_12m", "pd_lifetime", "scorecard_points",
+            "pd_12m", "pd_lifetime", "scorecard_points", *loan_columns,
         )
     )
 

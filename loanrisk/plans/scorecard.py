@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.functions import risk
-from loanrisk.operators import joins, merges, metrics, models, woe
+from loanrisk.operators import explanations, joins, merges, metrics, models, validation, woe
 from loanrisk.operators.binning import WoeBinning, WoeBins, WoeTransformer
 from loanrisk.sources import storage
 from loanrisk.sources.tables import Tables
@@ -270,3 +270,19 @@ def score_and_upsert_predictions(spark: SparkSession, tables_dir: str, output_di
     source = storage.write_parquet(models.highest_pd_per_borrower(scores), f"{flow.output_dir}/borrower_scores")
     merged = merges.upsert_predictions(Tables(spark, tables_dir).predictions, source, run_date)
     return storage.write_parquet(merged, f"{flow.output_dir}/predictions")
+
+
+def out_of_time_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The production model fitted on earlier loans only and tested on each following origination year."""
+    t = Tables(spark, tables_dir)
+    rows = _labelled(spark, tables_dir).join(t.loans.select("loan_id", "origination_date"), "loan_id")
+    return validation.out_of_time(storage.write_parquet(rows, storage.new_run_dir(spark, "dated_rows")))
+
+
+def explain_loan_scores(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Every loan's score as points per risk driver, ranked as reasons; writes the points scorecard."""
+    flow = _flow_with_dataset(spark, tables_dir, output_dir)
+    model, features = flow.logistic()
+    card = explanations.points_scorecard(flow.bins.table, model, features)
+    storage.write_parquet(card, f"{flow.output_dir}/points_scorecard")
+    return explanations.explain_scores(model, flow.dataset(), features)

@@ -107,6 +107,16 @@ MACRO_CREDIT = _schema(
     ("ecb_refi_rate_pct", RATE),
 )
 
+_FORECAST = T.StructType([T.StructField("forecast_date", T.DateType()), *MACRO_CREDIT.fields[2:]])
+
+MACRO_SCENARIOS = _schema(
+    ("scenario_id", T.LongType()),
+    ("published_on", T.DateType()),
+    ("scenario", T.StringType()),
+    ("weight", T.DecimalType(5, 4)),
+    ("path", T.ArrayType(_FORECAST)),
+)
+
 TABLES = {
     "borrowers": BORROWERS,
     "loans": LOANS,
@@ -116,6 +126,7 @@ TABLES = {
     "ecl_history": ECL_HISTORY,
     "feature_iv": FEATURE_IV,
     "macro_credit": MACRO_CREDIT,
+    "macro_scenarios": MACRO_SCENARIOS,
 }
 
 # Declared constraints of the stored tables: required (NOT NULL) columns,

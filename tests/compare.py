@@ -10,7 +10,7 @@ import duckdb
 
 TABLE_NAMES = [
     "borrowers", "loans", "loan_batch", "predictions", "score_batch",
-    "ecl_history", "feature_iv", "macro_credit",
+    "ecl_history", "feature_iv", "macro_credit", "macro_scenarios",
 ]
 
 
