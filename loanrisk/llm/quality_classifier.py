@@ -94,10 +94,15 @@ def word_vectors(sample: list[str], rng: np.random.Generator, dims: int, min_cou
 
 
 def fit(sample: list[str], labels: np.ndarray, dims: int = 64, hidden: int = 32, min_count: int = 5, rounds: int = 600, seed: int = 42) -> QualityModel:
-    """Train on four fifths of the sample and set the temperature on the rest."""
+    """Train on four fifths of the sample and set the temperature on the rest.
+
+    Labels that do not hold both classes tell no texts apart: every text then scores 0.5.
+    """
     rng = np.random.default_rng(seed)
     rows, vectors = word_vectors(sample, rng, dims, min_count)
     model = QualityModel(rows, vectors, (np.zeros((dims, hidden)), np.zeros(hidden)), (np.zeros(hidden), 0.0))
+    if len(np.unique(labels)) < 2:
+        return model
     x = np.array([model.pooled(t) for t in sample]).reshape(len(sample), dims)
     mean, spread = x.mean(0), x.std(0) + 1e-6
     x, y = (x - mean) / spread, labels.astype(float)
@@ -124,11 +129,11 @@ def fit(sample: list[str], labels: np.ndarray, dims: int = 64, hidden: int = 32,
     return model
 
 
-def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 2000, seed: int = 42) -> QualityModel:
+def train_quality(docs: DataFrame, labels: DataFrame, rows: int = 3000, seed: int = 42) -> QualityModel:
     """Fit the classifier on a seeded sample of at most ``rows`` labelled documents.
 
     ``labels`` has ``doc_id`` and ``quality``; null labels, and documents with a null text, are left out. Without
-    any labelled document every text scores 0.5.
+    labelled documents of both classes every text scores 0.5.
     """
     labels = labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
     chosen = labels.orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id", "quality").limit(rows)

@@ -290,3 +290,11 @@ def test_language_of_held_out_texts(spark):
     found = [r.l for r in docs.orderBy("doc_id").select(language_id.language(F.col("text"), model, spark).alias("l")).collect()]
     assert [r.lang for r in found[60:]] == ["uv", "ab"] * 20 + ["und"] * 3 and all(0 <= r.score <= 1 for r in found)
     assert language_id.train_language_id(docs.limit(0)) is None
+
+
+@pytest.mark.parametrize("qualities", [[], [None, None, None], [0, 0, 0], [1, 1, 1]])
+def test_texts_score_one_half_without_labels_of_both_classes(spark, qualities):
+    docs = _docs(spark, [*ODD, "a good text", "another one"])
+    labels = spark.createDataFrame([(i + 4, q) for i, q in enumerate(qualities)], "doc_id long, quality int")
+    model = quality_classifier.train_quality(docs, labels)
+    assert {r[0] for r in docs.select(quality_classifier.quality_score(F.col("text"), model, spark)).collect()} == {0.5}
