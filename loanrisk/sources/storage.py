@@ -76,10 +76,11 @@ def write_version(df: DataFrame, root: str, partition_by: list[str] | None = Non
     number = 1 + max((int(m[1]) for m in map(_VERSION.fullmatch, names) if m), default=0)
     write_parquet(df, f"{root}/_v{number}", partition_by)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-    for name in names:
-        if name.startswith("v="):
-            fs.rename(path(f"{root}/{name}"), path(f"{root}/_v{name.removeprefix('v=')}"))
-    fs.rename(path(f"{root}/_v{number}"), path(f"{root}/v={number}"))
+    shown = [name for name in names if name.startswith("v=")]
+    moves = [(name, f"_v{name.removeprefix('v=')}") for name in shown] + [(f"_v{number}", f"v={number}")]
+    for old, new in moves:
+        if not fs.rename(path(f"{root}/{old}"), path(f"{root}/{new}")):
+            raise OSError(f"could not rename {root}/{old} to {new}")
     return spark.read.schema(df.schema).parquet(f"{root}/v={number}").select(*df.columns)
 
 
