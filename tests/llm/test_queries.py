@@ -87,12 +87,11 @@ def test_document_personal_data(spark, odd, docs):
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(d := re.sub("[^0-9]", "", m)) <= 19 and luhn(d)),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(re.sub("[^0-9]", "", m)) <= 15),
     }
-    expected, spans = [], {}
+    expected = []
     for doc in docs:
         found = {k: [m.span() for m in re.finditer(p, doc.text or "") if fits(m[0])] for k, (p, fits) in kinds.items()}
         listed = ",".join(f"{k}:{a}:{b}" for k in kinds for a, b in found[k])
         expected.append((doc.doc_id, *(len(found[k]) for k in kinds), hashlib.sha256(listed.encode()).hexdigest()))
-        spans.setdefault(doc.doc_id, set()).update(listed.split(","))
     found = personal_data.document_personal_data(spark, odd).collect()
     _same([tuple(r)[:6] for r in found], expected)
 
