@@ -14,6 +14,12 @@ from loanrisk.operators.simulation import bounded_pd
 SENSITIVITIES = {"gdp_growth_pct": -10.0, "unemployment_rate_pct": 15.0, "ecb_refi_rate_pct": 5.0}
 
 
+def latest_value(macro: DataFrame, name: str, as_of: dt.date) -> F.Column:
+    """The indicator's latest known value up to ``as_of``; NULL if there is none."""
+    known = macro.filter((F.col("record_date") <= F.lit(as_of)) & F.col(name).isNotNull())
+    return known.agg(F.max_by(name, F.struct("record_date", "macro_id"))).scalar().cast("double")
+
+
 def scenario_shifts(scenarios: DataFrame, macro: DataFrame, as_of: dt.date, sensitivities=SENSITIVITIES) -> DataFrame:
     """``weight`` and log-odds ``shift`` of each scenario in the latest round published by ``as_of``.
 
@@ -26,12 +32,11 @@ def scenario_shifts(scenarios: DataFrame, macro: DataFrame, as_of: dt.date, sens
     current = known.filter(F.col("published_on") == latest)
     total = current.agg(F.sum("weight")).scalar()
     ahead = F.filter("path", lambda p: (p.forecast_date > day) & (p.forecast_date <= F.add_months(day, 12)))
-    now = macro.filter(F.col("record_date") <= day)
     shift = F.lit(0.0)
     for name, sensitivity in sensitivities.items():
         values = F.filter(F.transform("ahead", lambda p: p[name].cast("double")), lambda v: v.isNotNull())
         mean = F.try_divide(F.aggregate(values, F.lit(0.0), lambda s, v: s + v), F.size(values))
-        last = now.filter(F.col(name).isNotNull()).agg(F.max_by(name, F.struct("record_date", "macro_id"))).scalar().cast("double")
+        last = latest_value(macro, name, as_of)
         shift = shift + F.coalesce(F.lit(float(sensitivity)) * (mean - last), F.lit(0.0))
     return current.withColumn("ahead", ahead).select((F.col("weight").cast("double") / total.cast("double")).alias("weight"), shift.alias("shift"))
 

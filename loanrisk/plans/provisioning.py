@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from loanrisk.functions import risk
-from loanrisk.operators import impairment, joins, reports
+from loanrisk.operators import capital, impairment, joins, reports
 from loanrisk.sources import storage
 from loanrisk.sources.tables import Tables
 
@@ -106,3 +106,10 @@ def calibration_table(spark: SparkSession, tables_dir: str) -> DataFrame:
 def pd_backtest(spark: SparkSession, tables_dir: str, z: float = 1.96) -> DataFrame:
     """Observed defaults per points band against the interval the stored PDs imply."""
     return reports.pd_backtest(ecl_inputs(spark, tables_dir), z)
+
+
+def regulatory_capital(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Capital, risk-weighted assets and expected loss of every provisioned loan; writes the table."""
+    output_dir = output_dir or storage.new_run_dir(spark, "regulatory_capital")
+    result = capital.regulatory_capital(provisioned_loans(spark, tables_dir))
+    return storage.write_version(result, f"{output_dir}/regulatory_capital")
