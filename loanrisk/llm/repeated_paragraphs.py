@@ -13,11 +13,14 @@ where their own words say, find such copies in what the paragraphs leave.
 
 from __future__ import annotations
 
-import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import cache, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,8 +32,12 @@ from loanrisk.llm.components import connected_components
 HASHES = 36
 #: With this many words between cuts at most, any run of 50 words holds a whole passage of 20 or more.
 REACH = 8
-#: White space is ASCII only, as between words, so that a paragraph's words are those of its sentences.
-SENTENCE = re.compile(r"\S[^\n]*?(?:[.!?](?=\s)|$)", re.MULTILINE | re.ASCII)
+#: Factors of the two polynomials whose values identify a passage.
+KEY, CHECK = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
+#: Keys are matched in this many parts, one after the other, so that only one part's shuffle is on disk.
+PARTS = 4
+#: Words that are described together.
+BATCH_WORDS = 1 << 16
 
 
 def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) -> int:
@@ -39,76 +46,110 @@ def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) ->
     return max(fits, default=1)
 
 
-def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes]]]:
-    """Start, end and words of each paragraph of ``min_words`` words or more.
+class Words(NamedTuple):
+    """The words of a text: contents, bounds in code points, hashes, and where sentences start (the end counts as a start)."""
+
+    contents: list[bytes]
+    starts: np.ndarray
+    ends: np.ndarray
+    hashes: np.ndarray
+    opens: np.ndarray
+
+
+def split_words(text: str | None) -> Words:
+    """White space is ASCII only. A sentence ends with its line, or with a word that ends in a full stop, ``!`` or ``?``."""
+    contents = texts.words(text)
+    codes = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
+    blank = (codes == 32) | (codes >= 9) & (codes <= 13)
+    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
+    starts, ends = edges[::2], edges[1::2]
+    opens = np.ones(len(contents) + 1, bool)
+    if contents:
+        lines, closing = np.cumsum(codes == 10)[starts], codes[ends - 1]
+        opens[1:-1] = (lines[1:] != lines[:-1]) | ((closing == ord(".")) | (closing == ord("!")) | (closing == ord("?")))[:-1]
+    return Words(contents, starts, ends, np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, contents)), np.uint64), opens)
+
+
+def paragraph_bounds(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each paragraph of ``min_words`` words or more, and the word after its last one.
 
     Only the sentences themselves decide where a paragraph ends, never what comes before them.
     """
-    found, start, end, short = [], 0, 0, []
-    for sentence in SENTENCE.finditer(text or ""):
-        words = texts.words(sentence[0])
-        if len(words) >= min_words:
-            found += [(start, end, short), (*sentence.span(), words)]
-            short = []
-        else:
-            start, end = start if short else sentence.start(), sentence.end()
-            short += words
-    return [p for p in [*found, (start, end, short)] if len(p[2]) >= min_words]
+    edges = np.flatnonzero(words.opens)
+    long = np.diff(edges) >= min_words
+    begin = edges[:-1][np.append(True, long[1:] | long[:-1])[: len(long)]]
+    end = np.append(begin[1:], edges[-1])[: len(begin)]
+    enough = end - begin >= min_words
+    return begin[enough], end[enough]
 
 
-def passages(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Starts, ends, numbers of words and content hashes of overlapping passages of ``min_words`` words or a few more, in order.
+def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes]]]:
+    """Start, end and words of each paragraph of ``min_words`` words or more."""
+    words = split_words(text)
+    return [(int(words.starts[a]), int(words.ends[b - 1]), words.contents[a:b]) for a, b in zip(*paragraph_bounds(words, min_words))]
+
+
+def passage_bounds(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
+    """First word of each overlapping passage of ``min_words`` words or a few more, and the word after its last one.
 
     A text may be cut before each sentence and, where ``REACH`` words in a row start none, before the one of them with
     the lowest hash. A passage runs from each cut to the first one that makes it long enough, and back from each
     sentence end likewise. As only nearby words decide on a cut, texts that share a run of words share the passages in it.
     """
-    words = texts.words(text)
-    n = len(words)
+    n = len(words.contents)
     if n < min_words:
-        return (*np.empty((3, 0), int), np.empty(0, np.int64))
-    codes = np.frombuffer(text.encode("utf-32-le"), np.uint32)
-    blank = (codes == 32) | (codes >= 9) & (codes <= 13)
-    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    lines, closing = np.cumsum(codes == 10)[starts], codes[ends - 1]
-    opens = np.ones(n + 1, bool)
-    opens[1:-1] = (lines[1:] != lines[:-1]) | ((closing == ord(".")) | (closing == ord("!")) | (closing == ord("?")))[:-1]
-    hashed = np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, words)), np.uint64)
-    rank = np.where(opens[:-1], np.uint64(0), hashed)
+        return np.empty(0, int), np.empty(0, int)
+    rank = np.where(words.opens[:-1], np.uint64(0), words.hashes)
     lowest = np.lib.stride_tricks.sliding_window_view(rank, min(REACH, n)).argmin(axis=1)
-    cut = opens.copy()
+    cut = words.opens.copy()
     cut[np.arange(len(lowest)) + lowest] = True
-    cuts, closes = np.flatnonzero(cut), np.flatnonzero(opens)
+    cuts, closes = np.flatnonzero(cut), np.flatnonzero(words.opens)
     first, last = cuts[cuts + min_words <= n], closes[closes >= min_words]
     begin = np.concatenate([first, cuts[np.searchsorted(cuts, last - min_words, "right") - 1]])
     end = np.concatenate([cuts[np.searchsorted(cuts, first + min_words)], last])
-    begin, end = np.divmod(np.unique(begin * (n + 1) + end), n + 1)
+    return np.divmod(np.unique(begin * (n + 1) + end), n + 1)
 
-    factor = 0x9E3779B97F4A7C15
-    power, inverse = (np.cumprod(np.full(n, f, np.uint64)) for f in (factor, pow(factor, -1, 1 << 64)))
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashed * power)])
+
+@cache
+def _powers(factor: int, bits: int) -> np.ndarray:
+    return np.cumprod(np.full(1 << bits, factor, np.uint64))
+
+
+def span_hashes(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, factor: int) -> np.ndarray:
+    """A hash of the words in each span that does not depend on where the span stands."""
+    n = len(hashes)
+    power, inverse = (_powers(f, n.bit_length()) for f in (factor, pow(factor, -1, 1 << 64)))
+    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * power[:n])])
     keys = (sums[end] - sums[begin]) * inverse[begin]
-    return starts[begin], ends[end - 1], end - begin, (keys ^ keys >> np.uint64(32)).view(np.int64)
+    return (keys ^ keys >> np.uint64(32)).view(np.int64)
+
+
+def passages(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Starts, ends, numbers of words and content hashes of the overlapping passages, in order."""
+    words = split_words(text)
+    begin, end = passage_bounds(words, min_words)
+    return words.starts[begin], words.ends[end - 1], end - begin, span_hashes(words.hashes, begin, end, KEY)
 
 
-def shingle_hashes(paragraphs: list[list[bytes]], shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """64-bit hashes of all runs of ``shingle`` words within each paragraph, and where each paragraph's begin."""
-    hashed = np.frombuffer(b"".join(xxhash.xxh3_64_digest(w) for words in paragraphs for w in words), np.uint64)
-    rolled = np.zeros(len(hashed) - shingle + 1, np.uint64)
+def shingle_hashes(hashes: np.ndarray, sizes: np.ndarray, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """64-bit hashes of all runs of ``shingle`` words within each paragraph, and where each paragraph's begin.
+
+    ``hashes`` holds the word hashes of all paragraphs and ``sizes`` their numbers of words, ``shingle`` or more each.
+    """
+    rolled = np.zeros(len(hashes) - shingle + 1, np.uint64)
     for i in range(shingle):
-        rolled = rolled * np.uint64(0x9E3779B97F4A7C15) + hashed[i : i + len(rolled)]
+        rolled = rolled * np.uint64(KEY) + hashes[i : i + len(rolled)]
     rolled ^= rolled >> np.uint64(29)
-    ends = np.cumsum([len(words) for words in paragraphs])
+    ends = np.cumsum(sizes)
     across = (ends[:-1, None] - np.arange(1, shingle)).ravel()
     return np.delete(rolled, across), np.concatenate([[0], ends[:-1] - (shingle - 1) * np.arange(1, len(ends))])
 
 
-def band_hashes(paragraphs: list[list[bytes]], shingle: int, rows: int, seed: int = 42) -> np.ndarray:
+def band_hashes(hashes: np.ndarray, sizes: np.ndarray, shingle: int, rows: int, seed: int = 42) -> np.ndarray:
     """One number per paragraph and band of its MinHash signature."""
     factors, shifts = np.random.default_rng(seed).integers(1, 2**63, (2, HASHES), np.uint64)
-    shingles, starts = shingle_hashes(paragraphs, shingle)
-    bands = np.zeros((len(paragraphs), HASHES // rows), np.uint64)
+    shingles, starts = shingle_hashes(hashes, sizes, shingle)
+    bands = np.zeros((len(sizes), HASHES // rows), np.uint64)
     for i, (factor, shift) in enumerate(zip(factors | np.uint64(1), shifts)):
         mixed = shingles * factor + shift
         mixed ^= mixed >> np.uint64(32)
@@ -125,36 +166,76 @@ def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> Dat
     A passage is listed with the last paragraph that does not start after it, or else the first one. ``number`` is the
     position of the first one listed; they count on from the paragraphs of the text.
     """
-    columns = ["doc_id", "position", "start", "end", "number", "starts", "ends", "sizes", "keys"]
+    numbers = {name: pa.int32() for name in ("position", "start", "end", "number", "n_words")}
+    lists = {"starts": pa.int32(), "ends": pa.int32(), "sizes": pa.int32(), "keys": pa.int64(), "checks": pa.int32()}
+
+    def described(ids: list, digests: list[bytes], hashes: list, places: list, counts: list, listed: list) -> pa.RecordBatch:
+        columns = [np.concatenate(c) for c in zip(*places)]
+        bands = band_hashes(np.concatenate(hashes), columns[-1], shingle, rows)
+        offsets = pa.array(np.append(0, np.cumsum(np.concatenate(counts))), pa.int32())
+        values = [np.concatenate(c) for c in zip(*listed)]
+        every = pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32())
+        arrays = {"doc_id": pa.array(ids, pa.int64()), "digest": pa.array(digests, pa.binary())}
+        arrays |= {name: pa.array(c, kind) for (name, kind), c in zip(numbers.items(), columns)}
+        arrays["bands"] = pa.ListArray.from_arrays(every, pa.array(bands.ravel()))
+        arrays |= {name: pa.ListArray.from_arrays(offsets, pa.array(c, kind)) for (name, kind), c in zip(lists.items(), values)}
+        return pa.RecordBatch.from_pydict(arrays)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        gathered, together = tuple([] for _ in range(6)), 0
+        for batch in batches:
+            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
+                words = split_words(text.as_py())
+                begin, end = paragraph_bounds(words, min_words)
+                if not len(begin):
+                    continue
+                first, last = passage_bounds(words, min_words)
+                bounds = np.concatenate([[0], np.searchsorted(first, begin[1:]), [len(first)]])
+                ids, digests, hashes, places, counts, listed = gathered
+                ids += [doc_id] * len(begin)
+                for a, b in zip(begin.tolist(), end.tolist()):
+                    digests.append(xxhash.xxh3_128_digest(b" ".join(words.contents[a:b])))
+                    hashes.append(words.hashes[a:b])
+                places.append((np.arange(len(begin)), words.starts[begin], words.ends[end - 1], len(begin) + bounds[:-1], end - begin))
+                counts.append(np.diff(bounds))
+                keys, checks = (span_hashes(words.hashes, first, last, factor) for factor in (KEY, CHECK))
+                listed.append((words.starts[first], words.ends[last - 1], last - first, keys, checks >> 32))
+                together += len(words.contents)
+                if together > BATCH_WORDS:
+                    yield described(*gathered)
+                    gathered, together = tuple([] for _ in range(6)), 0
+        if together:
+            yield described(*gathered)
+
+    schema = "doc_id long, digest binary, position int, start int, end int, number int, n_words int, bands array<long>"
+    schema += ", starts array<int>, ends array<int>, sizes array<int>, keys array<long>, checks array<int>"
+    return docs.mapInArrow(cut, schema)
+
+
+@contextmanager
+def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files as soon as its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def _repeated(rows: DataFrame, key: str, job: str, then: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
+    """Store the rows whose key stands on other rows too, as ``then`` leaves them.
+
+    The keys alone are counted first, so that only rows with a repeated one are matched with anything else.
+    """
 
-    def described(places: list[tuple], contents: list[list[bytes]]) -> pd.DataFrame:
-        out = pd.DataFrame(places, columns=columns).astype({"doc_id": "Int64"})
-        return out.assign(
-            n_words=[len(words) for words in contents], digest=[xxhash.xxh3_128_digest(b" ".join(words)) for words in contents],
-            bands=list(band_hashes(contents, shingle, rows)),
-        )
+    def part(i: int) -> DataFrame:
+        mine = rows.where(F.pmod(F.col(key), F.lit(PARTS)) == i)
+        counts = mine.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+        return texts.stored(then(mine.join(counts, key)), job)
 
-    def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        places, contents, together = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.doc_id, batch.text):
-                found = paragraphs(text, min_words)
-                listed = passages(text, min_words)
-                bounds = [0, *np.searchsorted(listed[0], [p[0] for p in found[1:]]).tolist(), len(listed[0])]
-                for position, (start, end, words) in enumerate(found):
-                    low, high = bounds[position : position + 2]
-                    places.append((doc_id, position, start, end, len(found) + low, *(x[low:high] for x in listed)))
-                    contents.append(words)
-                    together += len(words)
-                if together > 1 << 15:
-                    yield described(places, contents)
-                    places, contents, together = [], [], 0
-        if contents:
-            yield described(places, contents)
-
-    schema = "doc_id long, position int, start int, end int, number int, starts array<int>, ends array<int>, sizes array<int>, keys array<long>"
-    schema += ", n_words int, digest binary, bands array<long>"
-    return docs.mapInPandas(cut, schema)
+    return reduce(DataFrame.union, map(part, range(PARTS)))
 
 
 def _alike(left: str, right: str, similarity: float) -> Column:
@@ -171,7 +252,8 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
     @F.pandas_udf("struct<found binary, shingles array<long>>")
     def described(content: pd.Series) -> pd.DataFrame:
         found = [texts.words(c) for c in content]
-        sets = [np.unique(shingle_hashes([w], shingle)[0]).view(np.int64) if len(w) >= shingle else None for w in found]
+        hashes = [np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, w)), np.uint64) for w in found]
+        sets = [np.unique(shingle_hashes(h, np.array([len(h)]), shingle)[0]).view(np.int64) if len(h) >= shingle else None for h in hashes]
         return pd.DataFrame({"found": [xxhash.xxh3_128_digest(b" ".join(w)) for w in found], "shingles": sets})
 
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
@@ -180,24 +262,29 @@ def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame
 
 
 def _repeated_passages(places: DataFrame, classes: DataFrame) -> DataFrame:
-    """Passages that repeat in what is left without the copies of paragraphs, each with its first occurrence."""
-    repeated = places.select(F.explode("keys").alias("key")).groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    """Passages that repeat in what is left without the copies of paragraphs, each with its first occurrence.
+
+    Passages are the same if their words have the same number and the same hashes, 96 bits together.
+    """
     listed = places.select(
         "doc_id", "digest", F.col("position").alias("within"), F.col("end").alias("until"), F.col("start").alias("since"),
-        "number", F.posexplode(F.arrays_zip("starts", "ends", "sizes", "keys")).alias("i", "p"),
+        "number", F.posexplode(F.arrays_zip("starts", "ends", "sizes", "keys", "checks")).alias("i", "p"),
     ).select(
-        "doc_id", "digest", "within", (F.col("number") + F.col("i")).alias("position"), F.col("p.starts").alias("start"),
-        F.col("p.ends").alias("end"), F.col("p.sizes").alias("n_words"), F.col("p.keys").alias("key"),
-        ((F.col("p.starts") >= F.col("since")) & (F.col("p.ends") <= F.col("until"))).alias("inside"),
+        F.col("p.keys").alias("key"), F.col("p.checks").alias("check"), "doc_id", "digest", "within",
+        (F.col("number") + F.col("i")).alias("position"), F.col("p.starts").alias("start"), F.col("p.ends").alias("end"),
+        F.col("p.sizes").alias("n_words"), ((F.col("p.starts") >= F.col("since")) & (F.col("p.ends") <= F.col("until"))).alias("inside"),
     )
-    found = texts.stored(listed.join(repeated, "key"), "passages")
     copy = ~(F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("within") == F.col("class.position")))
-    left = found.join(classes, "digest", "left").where(~(F.col("inside") & F.coalesce(copy & F.col("class").isNotNull(), F.lit(False))))
-    left = texts.stored(left.select("key", "doc_id", "position", "start", "end", "n_words"), "passages_left")
+    removed = F.col("inside") & F.coalesce(copy & F.col("class").isNotNull(), F.lit(False))
+    same = ["key", "check", "n_words"]
+    left = _repeated(
+        listed, "key", "passages",
+        lambda found: found.join(classes, "digest", "left").where(~removed).select(*same, "doc_id", "position", "start", "end"),
+    )
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position", "start", "end")
-    firsts = left.groupBy("key").agg(F.count("*").alias("n"), F.min(place).alias("class"), F.max(place).alias("last"))
+    firsts = left.groupBy(*same).agg(F.count("*").alias("n"), F.min(place).alias("class"), F.max(place).alias("last"))
     apart = ~F.col("last.doc_id").eqNullSafe(F.col("class.doc_id")) | (F.col("last.start") >= F.col("class.end")) | F.col("last.unnamed")
-    return left.join(firsts.where((F.col("n") > 1) & apart).select("key", "class"), "key")
+    return left.join(firsts.where((F.col("n") > 1) & apart).select(*same, "class"), same)
 
 
 def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -218,16 +305,19 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5,
     most variants of a text into one class. Within a band, only members of different classes are then compared, in
     the join itself, so that no pairs but the alike ones are ever written.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    with _shuffles_removed(docs.sparkSession):
+        return _classified(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_words, shingle, similarity)
+
+
+def _classified(docs: DataFrame, min_words: int, shingle: int, similarity: float) -> DataFrame:
     places = texts.stored(_paragraphs(docs, max(min_words, shingle), shingle, band_rows(similarity)), "paragraphs")
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position", "start", "end")
     contents = places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.first("bands").alias("bands"))
     contents = texts.stored(contents, "paragraph_contents")
 
-    keys = contents.select("digest", "copies", F.explode("bands").alias("band"))
-    leaders = keys.groupBy("band").agg(F.max(F.struct("copies", "digest")).alias("leader"), F.count("*").alias("n"))
-    shared = keys.join(leaders.where("n > 1"), "band").select("band", "digest", F.col("leader.digest").alias("leader"))
-    shared = texts.stored(shared, "paragraph_bands")
+    shared = _repeated(contents.select(F.explode("bands").alias("band"), "digest", "copies"), "band", "paragraph_bands")
+    leaders = shared.groupBy("band").agg(F.max(F.struct("copies", "digest")).alias("leader"))
+    shared = texts.stored(shared.join(leaders, "band").select("band", "digest", F.col("leader.digest").alias("leader")), "paragraph_leaders")
     wanted = contents.join(shared.select("digest").distinct(), "digest").select("digest", "first.*")
     sets = texts.stored(_shingle_sets(docs, wanted, shingle), "paragraph_shingles")
 
@@ -249,6 +339,7 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5,
     )
     firsts = linked.groupBy("component").agg(F.sum("copies").alias("copies"), F.min("first").alias("class"))
     classes = linked.select("digest", "component").join(firsts.where("copies > 1"), "component").select("digest", "class")
+    classes = texts.stored(classes, "paragraph_copies")
     same = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("position") == F.col("class.position"))
     overlaps = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("start") < F.col("class.end"))
     columns = ["doc_id", "position", "start", "end", "n_words", "class", "kept"]
