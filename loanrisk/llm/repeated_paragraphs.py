@@ -224,16 +224,18 @@ def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
-def _repeated(rows: DataFrame, key: str, job: str, then: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
+def _repeated(rows: DataFrame, keys: DataFrame, job: str, then: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
     """Store the rows whose key stands on other rows too, as ``then`` leaves them.
 
-    The keys alone are counted first, so that only rows with a repeated one are matched with anything else.
+    ``keys`` has the key of every row as its only column. They are counted first, so that only rows with a repeated
+    one are matched with anything else.
     """
+    (key,) = keys.columns
 
     def part(i: int) -> DataFrame:
-        mine = rows.where(F.pmod(F.col(key), F.lit(PARTS)) == i)
-        counts = mine.groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
-        return texts.stored(then(mine.join(counts, key)), job)
+        mine = F.pmod(F.col(key), F.lit(PARTS)) == i
+        counts = keys.where(mine).groupBy(key).agg(F.count("*").alias("n")).where("n > 1").select(key)
+        return texts.stored(then(rows.where(mine).join(counts, key)), job)
 
     return reduce(DataFrame.union, map(part, range(PARTS)))
 
@@ -278,7 +280,7 @@ def _repeated_passages(places: DataFrame, classes: DataFrame) -> DataFrame:
     removed = F.col("inside") & F.coalesce(copy & F.col("class").isNotNull(), F.lit(False))
     same = ["key", "check", "n_words"]
     left = _repeated(
-        listed, "key", "passages",
+        listed, places.select(F.explode("keys").alias("key")), "passages",
         lambda found: found.join(classes, "digest", "left").where(~removed).select(*same, "doc_id", "position", "start", "end"),
     )
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position", "start", "end")
@@ -315,7 +317,8 @@ def _classified(docs: DataFrame, min_words: int, shingle: int, similarity: float
     contents = places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.first("bands").alias("bands"))
     contents = texts.stored(contents, "paragraph_contents")
 
-    shared = _repeated(contents.select(F.explode("bands").alias("band"), "digest", "copies"), "band", "paragraph_bands")
+    bands = contents.select(F.explode("bands").alias("band"), "digest", "copies")
+    shared = _repeated(bands, bands.select("band"), "paragraph_bands")
     leaders = shared.groupBy("band").agg(F.max(F.struct("copies", "digest")).alias("leader"))
     shared = texts.stored(shared.join(leaders, "band").select("band", "digest", F.col("leader.digest").alias("leader")), "paragraph_leaders")
     wanted = contents.join(shared.select("digest").distinct(), "digest").select("digest", "first.*")
