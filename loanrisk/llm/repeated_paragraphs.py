@@ -21,7 +21,7 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
@@ -36,8 +36,12 @@ REACH = 8
 KEY, CHECK = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 #: Keys are matched in this many parts, one after the other, so that only one part's shuffle is on disk.
 PARTS = 4
-#: Words that are described together.
-BATCH_WORDS = 1 << 16
+#: Texts are described together in blocks of about this many bytes.
+BLOCK = 1 << 19
+#: A random number for each byte, from which words are hashed; A-Z have those of a-z.
+LETTERS = np.random.default_rng(7).integers(0, 1 << 64, 256, np.uint64)
+LETTERS[ord("A") : ord("Z") + 1] = LETTERS[ord("a") : ord("z") + 1]
+BLANK, CLOSING = (np.isin(np.arange(256), list(marks)) for marks in (b"\t\n\v\f\r ", b".!?"))
 
 
 def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) -> int:
@@ -47,27 +51,43 @@ def band_rows(similarity: float, recall: float = 0.99, hashes: int = HASHES) ->
 
 
 class Words(NamedTuple):
-    """The words of a text: contents, bounds in code points, hashes, and where sentences start (the end counts as a start)."""
+    """The words of several texts in a row: bounds in code points of their text, hashes, where sentences start, and the
+    first word of each text. The end of the last text counts as the start of a sentence and of a text."""
 
-    contents: list[bytes]
     starts: np.ndarray
     ends: np.ndarray
     hashes: np.ndarray
     opens: np.ndarray
+    texts: np.ndarray
 
 
-def split_words(text: str | None) -> Words:
+def split_words(column: pa.Array) -> Words:
     """White space is ASCII only. A sentence ends with its line, or with a word that ends in a full stop, ``!`` or ``?``."""
-    contents = texts.words(text)
-    codes = np.frombuffer((text or "").encode("utf-32-le"), np.uint32)
-    blank = (codes == 32) | (codes >= 9) & (codes <= 13)
-    edges = np.flatnonzero(np.diff(blank, prepend=True, append=True))
-    starts, ends = edges[::2], edges[1::2]
-    opens = np.ones(len(contents) + 1, bool)
-    if contents:
-        lines, closing = np.cumsum(codes == 10)[starts], codes[ends - 1]
-        opens[1:-1] = (lines[1:] != lines[:-1]) | ((closing == ord(".")) | (closing == ord("!")) | (closing == ord("?")))[:-1]
-    return Words(contents, starts, ends, np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, contents)), np.uint64), opens)
+    column = pc.fill_null(column.cast(pa.large_string()), "")
+    bounds = np.frombuffer(column.buffers()[1], np.int64)[column.offset : column.offset + len(column) + 1]
+    data = np.frombuffer(column.buffers()[2] or b"", np.uint8)[bounds[0] : bounds[-1]]
+    bounds = bounds - bounds[0]
+    between = np.concatenate([[True], BLANK[data], [True]])
+    edge = np.zeros(len(data) + 1, bool)
+    edge[bounds] = True
+    begin = np.flatnonzero(~between[1:-1] & (between[:-2] | edge[:-1]))
+    end = np.flatnonzero(~between[1:-1] & (between[2:] | edge[1:])) + 1
+    first = np.searchsorted(begin, bounds)
+    points = np.append(0, np.cumsum(data & 0xC0 != 0x80))
+    before = np.repeat(points[bounds[:-1]], np.diff(first))
+    opens = np.zeros(len(begin) + 1, bool)
+    lines = np.cumsum(data == ord("\n"))[begin]
+    opens[1:-1] = (lines[1:] != lines[:-1]) | CLOSING[data[end - 1]][:-1]
+    opens[first] = True
+    return Words(points[begin] - before, points[end] - before, _word_hashes(data, begin, end), opens, first)
+
+
+def _word_hashes(data: np.ndarray, begin: np.ndarray, end: np.ndarray) -> np.ndarray:
+    hashes = np.empty(len(begin), np.uint64)
+    for i in range(0, len(begin), 1 << 16):
+        a, b = begin[i : i + (1 << 16)], end[i : i + (1 << 16)]
+        hashes[i : i + len(a)] = span_hashes(LETTERS[data[a[0] : b[-1]]], a - a[0], b - a[0], CHECK).view(np.uint64)
+    return hashes
 
 
 def paragraph_bounds(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -77,16 +97,20 @@ def paragraph_bounds(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarr
     """
     edges = np.flatnonzero(words.opens)
     long = np.diff(edges) >= min_words
-    begin = edges[:-1][np.append(True, long[1:] | long[:-1])[: len(long)]]
-    end = np.append(begin[1:], edges[-1])[: len(begin)]
+    opening = np.zeros(len(words.opens), bool)
+    opening[words.texts] = True
+    opening = opening[edges]
+    opening[1:-1] |= long[1:] | long[:-1]
+    begin, end = edges[opening][:-1], edges[opening][1:]
     enough = end - begin >= min_words
     return begin[enough], end[enough]
 
 
 def paragraphs(text: str | None, min_words: int) -> list[tuple[int, int, list[bytes]]]:
     """Start, end and words of each paragraph of ``min_words`` words or more."""
-    words = split_words(text)
-    return [(int(words.starts[a]), int(words.ends[b - 1]), words.contents[a:b]) for a, b in zip(*paragraph_bounds(words, min_words))]
+    words = split_words(pa.array([text], pa.string()))
+    contents = texts.words(text)
+    return [(int(words.starts[a]), int(words.ends[b - 1]), contents[a:b]) for a, b in zip(*paragraph_bounds(words, min_words))]
 
 
 def passage_bounds(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -96,15 +120,16 @@ def passage_bounds(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray
     the lowest hash. A passage runs from each cut to the first one that makes it long enough, and back from each
     sentence end likewise. As only nearby words decide on a cut, texts that share a run of words share the passages in it.
     """
-    n = len(words.contents)
+    n = len(words.hashes)
     if n < min_words:
         return np.empty(0, int), np.empty(0, int)
     rank = np.where(words.opens[:-1], np.uint64(0), words.hashes)
-    lowest = np.lib.stride_tricks.sliding_window_view(rank, min(REACH, n)).argmin(axis=1)
+    lowest = np.lib.stride_tricks.sliding_window_view(rank, min(REACH, n)).argmin(axis=1)  # across texts, a first word
     cut = words.opens.copy()
     cut[np.arange(len(lowest)) + lowest] = True
-    cuts, closes = np.flatnonzero(cut), np.flatnonzero(words.opens)
-    first, last = cuts[cuts + min_words <= n], closes[closes >= min_words]
+    since, until = (np.repeat(ends, np.diff(words.texts)) for ends in (words.texts[:-1], words.texts[1:]))
+    cuts, closes = np.flatnonzero(cut), np.flatnonzero(words.opens)[1:]
+    first, last = cuts[:-1][cuts[:-1] + min_words <= until[cuts[:-1]]], closes[closes - min_words >= since[closes - 1]]
     begin = np.concatenate([first, cuts[np.searchsorted(cuts, last - min_words, "right") - 1]])
     end = np.concatenate([cuts[np.searchsorted(cuts, first + min_words)], last])
     return np.divmod(np.unique(begin * (n + 1) + end), n + 1)
@@ -124,9 +149,15 @@ def span_hashes(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray, factor:
     return (keys ^ keys >> np.uint64(32)).view(np.int64)
 
 
+def digests(hashes: np.ndarray, begin: np.ndarray, end: np.ndarray) -> pa.Array:
+    """16 bytes that identify the words in each span."""
+    both = np.stack([span_hashes(hashes, begin, end, factor) for factor in (KEY, CHECK)], axis=1)
+    return pa.Array.from_buffers(pa.binary(16), len(both), [None, pa.py_buffer(both)]).cast(pa.binary())
+
+
 def passages(text: str | None, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Starts, ends, numbers of words and content hashes of the overlapping passages, in order."""
-    words = split_words(text)
+    words = split_words(pa.array([text], pa.string()))
     begin, end = passage_bounds(words, min_words)
     return words.starts[begin], words.ends[end - 1], end - begin, span_hashes(words.hashes, begin, end, KEY)
 
@@ -160,56 +191,62 @@ def band_hashes(hashes: np.ndarray, sizes: np.ndarray, shingle: int, rows: int,
     return (bands + np.arange(bands.shape[1], dtype=np.uint64)).view(np.int64)
 
 
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, pa.Array]]:
+    """Both columns of the batches, the second of which is text, in blocks of about ``BLOCK`` bytes or one longer text."""
+    for batch in batches:
+        sizes = pc.fill_null(pc.binary_length(batch.column(1)), 0).to_numpy(zero_copy_only=False)
+        full = np.flatnonzero(np.diff(np.cumsum(sizes, dtype=np.int64) // BLOCK, prepend=0))
+        edges = [0, *full[full > 0].tolist(), batch.num_rows]
+        for a, b in zip(edges, edges[1:]):
+            if b > a:
+                yield tuple(batch.slice(a, b - a).columns)
+
+
+def _lists(offsets: np.ndarray, values: np.ndarray, kind: pa.DataType) -> pa.Array:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values, kind))
+
+
 def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> DataFrame:
     """One row per paragraph of ``min_words`` words or more: place, content digest, bands and passages.
 
     A passage is listed with the last paragraph that does not start after it, or else the first one. ``number`` is the
     position of the first one listed; they count on from the paragraphs of the text.
     """
-    numbers = {name: pa.int32() for name in ("position", "start", "end", "number", "n_words")}
-    lists = {"starts": pa.int32(), "ends": pa.int32(), "sizes": pa.int32(), "keys": pa.int64(), "checks": pa.int32()}
-
-    def described(ids: list, digests: list[bytes], hashes: list, places: list, counts: list, listed: list) -> pa.RecordBatch:
-        columns = [np.concatenate(c) for c in zip(*places)]
-        bands = band_hashes(np.concatenate(hashes), columns[-1], shingle, rows)
-        offsets = pa.array(np.append(0, np.cumsum(np.concatenate(counts))), pa.int32())
-        values = [np.concatenate(c) for c in zip(*listed)]
-        every = pa.array(np.arange(len(bands) + 1) * bands.shape[1], pa.int32())
-        arrays = {"doc_id": pa.array(ids, pa.int64()), "digest": pa.array(digests, pa.binary())}
-        arrays |= {name: pa.array(c, kind) for (name, kind), c in zip(numbers.items(), columns)}
-        arrays["bands"] = pa.ListArray.from_arrays(every, pa.array(bands.ravel()))
-        arrays |= {name: pa.ListArray.from_arrays(offsets, pa.array(c, kind)) for (name, kind), c in zip(lists.items(), values)}
+
+    def described(ids: pa.Array, words: Words) -> pa.RecordBatch:
+        begin, end = paragraph_bounds(words, min_words)
+        first, last = passage_bounds(words, min_words)
+        text = np.searchsorted(words.texts, begin, "right") - 1
+        leads = np.diff(text, prepend=-1) != 0
+        lead = np.flatnonzero(leads)[np.cumsum(leads) - 1]  # the first paragraph of the same text
+        listed = np.searchsorted(first, np.where(leads, words.texts[text], begin))
+        inside = np.zeros(len(words.opens), np.int8)
+        inside[begin] += 1
+        inside[end] -= 1
+        bands = band_hashes(words.hashes[np.cumsum(inside)[:-1] > 0], end - begin, shingle, rows)
+        places = {
+            "position": np.arange(len(text)) - lead, "start": words.starts[begin], "end": words.ends[end - 1],
+            "number": np.bincount(text)[text] + listed - listed[lead], "n_words": end - begin,
+        }
+        lists = {"starts": words.starts[first], "ends": words.ends[last - 1], "sizes": last - first}
+        keys, checks = (span_hashes(words.hashes, first, last, factor) for factor in (KEY, CHECK))
+        offsets = np.append(listed, len(first))
+        arrays = {"doc_id": ids.take(pa.array(text)), "digest": digests(words.hashes, begin, end)}
+        arrays |= {name: pa.array(values, pa.int32()) for name, values in places.items()}
+        arrays["bands"] = _lists(np.arange(len(bands) + 1) * bands.shape[1], bands.ravel(), pa.int64())
+        arrays |= {name: _lists(offsets, values, pa.int32()) for name, values in lists.items()}
+        arrays |= {"keys": _lists(offsets, keys, pa.int64()), "checks": _lists(offsets, checks >> 32, pa.int32())}
         return pa.RecordBatch.from_pydict(arrays)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gathered, together = tuple([] for _ in range(6)), 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                words = split_words(text.as_py())
-                begin, end = paragraph_bounds(words, min_words)
-                if not len(begin):
-                    continue
-                first, last = passage_bounds(words, min_words)
-                bounds = np.concatenate([[0], np.searchsorted(first, begin[1:]), [len(first)]])
-                ids, digests, hashes, places, counts, listed = gathered
-                ids += [doc_id] * len(begin)
-                for a, b in zip(begin.tolist(), end.tolist()):
-                    digests.append(xxhash.xxh3_128_digest(b" ".join(words.contents[a:b])))
-                    hashes.append(words.hashes[a:b])
-                places.append((np.arange(len(begin)), words.starts[begin], words.ends[end - 1], len(begin) + bounds[:-1], end - begin))
-                counts.append(np.diff(bounds))
-                keys, checks = (span_hashes(words.hashes, first, last, factor) for factor in (KEY, CHECK))
-                listed.append((words.starts[first], words.ends[last - 1], last - first, keys, checks >> 32))
-                together += len(words.contents)
-                if together > BATCH_WORDS:
-                    yield described(*gathered)
-                    gathered, together = tuple([] for _ in range(6)), 0
-        if together:
-            yield described(*gathered)
+        for ids, block in _blocks(batches):
+            words = split_words(block)
+            if (np.diff(words.texts) >= min_words).any():  # such a text has a paragraph, and no other has a passage
+                yield described(ids, words)
 
     schema = "doc_id long, digest binary, position int, start int, end int, number int, n_words int, bands array<long>"
     schema += ", starts array<int>, ends array<int>, sizes array<int>, keys array<long>, checks array<int>"
-    return docs.mapInArrow(cut, schema)
+    return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
 @contextmanager
@@ -251,16 +288,25 @@ def _alike(left: str, right: str, similarity: float) -> Column:
 def _shingle_sets(docs: DataFrame, wanted: DataFrame, shingle: int) -> DataFrame:
     """``digest`` and ``shingles`` (distinct hashes) of the paragraphs whose place ``wanted`` gives."""
 
-    @F.pandas_udf("struct<found binary, shingles array<long>>")
-    def described(content: pd.Series) -> pd.DataFrame:
-        found = [texts.words(c) for c in content]
-        hashes = [np.frombuffer(b"".join(map(xxhash.xxh3_64_digest, w)), np.uint64) for w in found]
-        sets = [np.unique(shingle_hashes(h, np.array([len(h)]), shingle)[0]).view(np.int64) if len(h) >= shingle else None for h in hashes]
-        return pd.DataFrame({"found": [xxhash.xxh3_128_digest(b" ".join(w)) for w in found], "shingles": sets})
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for expected, block in _blocks(batches):
+            words = split_words(block)
+            sizes = np.diff(words.texts)
+            found = pc.equal(digests(words.hashes, words.texts[:-1], words.texts[1:]), expected.cast(pa.binary()))
+            found = found.to_numpy(zero_copy_only=False) & (sizes >= shingle)  # an id may stand on several texts
+            if not found.any():
+                continue
+            hashes, starts = shingle_hashes(words.hashes[np.repeat(found, sizes)], sizes[found], shingle)
+            owner = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(hashes)))
+            order = np.lexsort((hashes, owner))
+            hashes = hashes[order]
+            new = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))
+            shingles = _lists(np.append(0, np.cumsum(np.bincount(owner[new]))), hashes[new].view(np.int64), pa.int64())
+            yield pa.RecordBatch.from_pydict({"digest": expected.filter(pa.array(found)), "shingles": shingles})
 
     content = F.substring("text", F.col("start") + 1, F.col("end") - F.col("start"))
-    sets = docs.join(wanted, "doc_id").select("digest", described(content).alias("of")).select("digest", "of.*")
-    return sets.where("digest = found").drop("found").dropDuplicates(["digest"])  # an id may stand on several texts
+    sets = docs.join(wanted, "doc_id").select("digest", content.alias("content"))
+    return sets.mapInArrow(described, "digest binary, shingles array<long>").dropDuplicates(["digest"])
 
 
 def _repeated_passages(places: DataFrame, classes: DataFrame) -> DataFrame:

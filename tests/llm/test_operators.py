@@ -9,6 +9,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -211,6 +212,17 @@ def test_near_copies_with_no_break_spaces_between_sentences(spark):
     assert {(r.doc_id, r.class_doc_id, r.start, r.end, r.kept) for r in found} == {(i, 0, 0, len(t), i == 0) for i, t in enumerate(texts)}
 
 
+def test_texts_are_cut_alike_alone_and_in_a_block():
+    many = [*ODD[:4], _prose(70, 1), "Too short.", _prose(30, 2) + ". " + _prose(9, 3) + "!\n" + _prose(25, 4), None, _prose(64, 5, "é日x")]
+    words = repeated_paragraphs.split_words(pa.array(many))
+    for bounds in (repeated_paragraphs.paragraph_bounds, repeated_paragraphs.passage_bounds):
+        together = [(a, b) for a, b in zip(*(x.tolist() for x in bounds(words, 20)))]
+        alone = []
+        for first, text in zip(words.texts.tolist(), many):
+            alone += [(first + int(a), first + int(b)) for a, b in zip(*bounds(repeated_paragraphs.split_words(pa.array([text], pa.string())), 20))]
+        assert together == alone and together
+
+
 def test_a_passage_has_the_same_paragraphs_in_any_text():
     long, short = f"{_prose(25, 2)}.", f"{_prose(12, 3)}. {_prose(12, 4)}!"
     passage = f"{long} {short}\n{long}"
