@@ -15,8 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from loanrisk.functions import risk
-from loanrisk.operators import explanations, joins, merges, metrics, models, validation, woe
+from loanrisk.operators import anonymity, explanations, joins, merges, metrics, models, validation, woe
 from loanrisk.operators.binning import WoeBinning, WoeBins, WoeTransformer
+from loanrisk.operators.skew import join_splitting_hot_keys
 from loanrisk.sources import storage
 from loanrisk.sources.tables import Tables
 
@@ -286,3 +287,20 @@ def explain_loan_scores(spark: SparkSession, tables_dir: str, output_dir: str |
     card = explanations.points_scorecard(flow.bins.table, model, features)
     storage.write_parquet(card, f"{flow.output_dir}/points_scorecard")
     return explanations.explain_scores(model, flow.dataset(), features)
+
+
+def release_anonymous_loans(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """What is released of each borrower with a loan, so that outsiders' knowledge always fits at least ten of them.
+
+    Writes the modelling table for outside research: the loans of released borrowers with ranges in place of age and
+    income, without ids and codes.
+    """
+    t = Tables(spark, tables_dir)
+    output_dir = storage.new_run_dir(spark, "release_anonymous_loans", output_dir)
+    holders = t.borrowers.join(t.loans.select("borrower_id").distinct(), "borrower_id", "left_semi")
+    released = storage.write_parquet(anonymity.anonymous_borrowers(holders, f"{output_dir}/_steps"), f"{output_dir}/borrower_groups")
+    others = t.borrowers.select("borrower_id", "debt_to_income_ratio", "credit_score_bureau")
+    known = released.filter("released").drop("released").join(others, "borrower_id")
+    loans = t.loans.select("borrower_id", *joins.LOAN_FEATURES, "is_defaulted")
+    storage.write_parquet(join_splitting_hot_keys(loans, known, "borrower_id").drop("borrower_id"), f"{output_dir}/research_loans")
+    return released
