@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -59,3 +60,20 @@ def test_nulls_empty_and_long_texts(spark):
     assert found == {(1, 0, 1), (2, 0, 2), (3, 0, 3), (9, 59_998, 8), (8, 59_999, 8), (None, 59_998, 8), (None, 0, None)}
     assert shingle_join.similar_documents(docs.limit(0)).count() == 0
     assert shingle_join.similar_documents(docs.where(F.col("doc_id") < 4)).count() == 3
+
+
+@pytest.mark.parametrize("percent", [60, 90, 100])
+def test_parts_are_shared_by_linked_sets_and_hardly_by_others(percent):
+    rng = np.random.default_rng(percent)
+    classes = shingle_join._size_classes(percent)
+    draw = lambda n: rng.integers(0, 1 << 64, n, np.uint64)
+    parts = lambda hashes: set(shingle_join.set_parts(np.sort(hashes).view(np.int64), classes).tolist())
+    others = 0
+    for n in [*range(1, 60), *rng.integers(60, 3000, 150)]:
+        shared = -(-n * percent // 100)
+        a, more = draw(n), rng.integers(0, 100 * shared // percent - n + 1)
+        linked = np.concatenate([a[:shared], draw(more)])
+        assert len(linked) == n or parts(a) & parts(linked)
+        if n >= 60:
+            others += bool(parts(a) & parts(np.concatenate([a[: n // 4], draw(n - n // 4)])))
+    assert others <= (15 if percent == 90 else 150)
