@@ -153,16 +153,14 @@ class Selector:
         return sum((weight * _tree(root, features) for weight, root in self.trees), F.lit(0.0))
 
 
-def train_selector(docs: DataFrame, text: str = "text", sample: int = 20_000, precision: float = 0.95, seed: int = 42) -> Selector | None:
-    """Fit the trees on candidates of about ``sample`` documents; None if they do not hold both outcomes.
+def train_selector(docs: DataFrame, text: str = "text", precision: float = 0.95, seed: int = 42) -> Selector | None:
+    """Fit the trees on the candidates of all documents; None if they do not hold both outcomes.
 
     A candidate counts as personal data if its normal form and context say so, whether or not a strict pattern finds it.
     The threshold of a kind is lowered, on the other half of its candidates, as long as ``precision`` of those that each
     step lets in are; the many plain ones above cannot make up for wrong ones below.
     """
-    share = int(min(1.0, sample / max(1, docs.count())) * (1 << 20))
-    draw = F.xxhash64(text, F.lit(seed))
-    chosen = _with_spans(docs.where(F.pmod(draw, F.lit(1 << 20)) < share).select(F.col(text).alias("text")), "text")
+    found = _with_spans(docs.select(F.col(text).alias("text")), "text")
 
     def labelled(kind: str) -> Column:
         return F.transform(F.col(f"wide.{kind}"), lambda s: F.struct(
@@ -170,7 +168,7 @@ def train_selector(docs: DataFrame, text: str = "text", sample: int = 20_000, pr
             _evident(kind, s, F.col("text")).cast("double").alias("label"), (F.xxhash64("text", s["start"]) % 2 == 0).alias("fit"),
         ))
 
-    rows = texts.stored(chosen.select(F.explode(F.concat(*map(labelled, KINDS))).alias("c")).select("c.*"), "candidates")
+    rows = texts.stored(found.select(F.explode(F.concat(*map(labelled, KINDS))).alias("c")).select("c.*"), "candidates")
     if rows.where("fit").agg(F.count_distinct("label")).first()[0] < 2:
         return None
     trees = GBTClassifier(featuresCol="vector", labelCol="label", maxIter=8, maxDepth=3, stepSize=0.3, seed=seed)

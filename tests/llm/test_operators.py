@@ -119,6 +119,16 @@ def test_personal_data_in_other_notations_is_added(spark):
     assert added == [{pair} for pair in zip(personal_data.KINDS, other)] + [set()]
 
 
+def test_candidates_of_all_documents_are_learned_from(spark, monkeypatch):
+    seen = []
+    stored = personal_data.texts.stored
+    monkeypatch.setattr(personal_data.texts, "stored", lambda df, job: seen.append(stored(df, job)) or seen[-1])
+    # Made-up addresses, all of one outcome, so that no trees are fitted.
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("mail user"), "id", F.lit("@example.com")).alias("text"))
+    assert personal_data.train_selector(docs) is None
+    assert seen[0].where("kind = 'email'").count() == 30_000
+
+
 def test_components(spark):
     rng = random.Random(6)
     links = [(rng.randrange(80), rng.randrange(80)) for _ in range(60)] + [(100 + i, 101 + i) for i in range(40)] + [(None, 1), (7, 7)]
