@@ -1,7 +1,10 @@
 """The model jobs as a whole: comparison, challenger and merged predictions."""
 
+import pytest
+from pyspark.ml.classification import GBTClassifier
 from pyspark.sql import functions as F
 
+from loanrisk.operators import models
 from loanrisk.plans import quality, scorecard
 from loanrisk.sources.tables import read_table
 
@@ -37,3 +40,17 @@ def test_quality_report_counts_every_check(spark, odd):
     report = quality.quality_report(spark, odd)
     assert {r.check for r in report.select("check").distinct().collect()} >= {"row_count", "range", "unique", "reference"}
     assert report.where("violations < 0 or violations is null").count() == 0
+
+
+def test_boosted_trees_fit_each_combination_once_with_its_number_of_rows(spark, monkeypatch):
+    # both features matter, so that no two splits are equally good
+    rows = spark.range(4000).selectExpr("double(id % 5) AS a_woe", "double(id % 3) AS b_woe", "int(pmod(hash(id), 100) < 10 + 15 * (id % 5) + 7 * (id % 3)) AS is_defaulted")
+    features, fitted = ["a_woe", "b_woe"], []
+    plain = GBTClassifier(labelCol="is_defaulted", maxIter=3, maxDepth=3, stepSize=0.05, seed=42).fit(models.assemble(rows, features))
+    fit = GBTClassifier.fit
+    monkeypatch.setattr(GBTClassifier, "fit", lambda self, df: fitted.append(df.count()) or fit(self, df))
+    model = models.fit_boosted(rows, features, trees=3)
+    assert fitted == [rows.distinct().count()]
+    each = rows.select(*features).distinct().orderBy(*features)
+    scores = [[r.probability_of_default for r in models.default_probability(m, each, features).collect()] for m in (model, plain)]
+    assert scores[0] == pytest.approx(scores[1], abs=1e-9)
