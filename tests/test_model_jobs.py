@@ -54,3 +54,10 @@ def test_boosted_trees_fit_each_combination_once_with_its_number_of_rows(spark,
     each = rows.select(*features).distinct().orderBy(*features)
     scores = [[r.probability_of_default for r in models.default_probability(m, each, features).collect()] for m in (model, plain)]
     assert scores[0] == pytest.approx(scores[1], abs=1e-9)
+
+
+def test_models_read_the_dataset_parsed_once(spark, sf0001):
+    flow = scorecard._flow_with_dataset(spark, sf0001, None)
+    parts = flow.train_and_holdout()
+    assert not any(file.endswith(".csv") for part in parts for file in part.inputFiles())
+    assert sum(part.count() for part in parts) == flow.dataset().count()
