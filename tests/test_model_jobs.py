@@ -61,3 +61,9 @@ def test_models_read_the_dataset_parsed_once(spark, sf0001):
     parts = flow.train_and_holdout()
     assert not any(file.endswith(".csv") for part in parts for file in part.inputFiles())
     assert sum(part.count() for part in parts) == flow.dataset().count()
+
+
+def test_bins_are_fitted_on_rows_stored_once(spark, sf0001):
+    flow = scorecard._flow_with_dataset(spark, sf0001, None)
+    stored = spark.read.parquet(f"{flow.output_dir}/fit_rows")
+    assert stored.exceptAll(flow.fit_rows()).isEmpty() and stored.count() == flow.fit_rows().count()
