@@ -14,7 +14,6 @@ where their own words say, find such copies in what the paragraphs leave.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from functools import cache, reduce
 from typing import NamedTuple
 
@@ -28,6 +27,7 @@ from pyspark.sql.types import ArrayType, IntegerType
 
 from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
+from loanrisk.sources import storage
 
 HASHES = 36
 #: With this many words between cuts at most, any run of 50 words holds a whole passage of 20 or more.
@@ -249,18 +249,6 @@ def _paragraphs(docs: DataFrame, min_words: int, shingle: int, rows: int) -> Dat
     return docs.select("doc_id", "text").mapInArrow(cut, schema)
 
 
-@contextmanager
-def _shuffles_removed(spark: SparkSession) -> Iterator[None]:
-    """Let Spark delete a query's shuffle files as soon as its result is stored."""
-    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-    before = spark.conf.get(name)
-    spark.conf.set(name, "true")
-    try:
-        yield
-    finally:
-        spark.conf.set(name, before)
-
-
 def _repeated(rows: DataFrame, keys: DataFrame, job: str, then: Callable[[DataFrame], DataFrame] = lambda found: found) -> DataFrame:
     """Store the rows whose key stands on other rows too, as ``then`` leaves them.
 
@@ -353,42 +341,47 @@ def repeated_paragraphs(docs: DataFrame, min_words: int = 20, shingle: int = 5,
     most variants of a text into one class. Within a band, only members of different classes are then compared, in
     the join itself, so that no pairs but the alike ones are ever written.
     """
-    with _shuffles_removed(docs.sparkSession):
+    with texts.shuffles_removed(docs.sparkSession):
         return _classified(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text"), min_words, shingle, similarity)
 
 
-def _classified(docs: DataFrame, min_words: int, shingle: int, similarity: float) -> DataFrame:
-    places = texts.stored(_paragraphs(docs, max(min_words, shingle), shingle, band_rows(similarity)), "paragraphs")
+def _classes(places: DataFrame, docs: DataFrame, shingle: int, similarity: float, steps: str) -> DataFrame:
+    """``digest`` and ``class`` (the first occurrence) of every paragraph that has copies; needs the tables under ``steps``."""
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "position", "start", "end")
     contents = places.groupBy("digest").agg(F.count("*").alias("copies"), F.min(place).alias("first"), F.first("bands").alias("bands"))
-    contents = texts.stored(contents, "paragraph_contents")
+    contents = texts.stored(contents, f"{steps}/contents")
 
     bands = contents.select(F.explode("bands").alias("band"), "digest", "copies")
-    shared = _repeated(bands, bands.select("band"), "paragraph_bands")
+    shared = _repeated(bands, bands.select("band"), f"{steps}/bands")
     leaders = shared.groupBy("band").agg(F.max(F.struct("copies", "digest")).alias("leader"))
-    shared = texts.stored(shared.join(leaders, "band").select("band", "digest", F.col("leader.digest").alias("leader")), "paragraph_leaders")
+    shared = texts.stored(shared.join(leaders, "band").select("band", "digest", F.col("leader.digest").alias("leader")), f"{steps}/leaders")
     wanted = contents.join(shared.select("digest").distinct(), "digest").select("digest", "first.*")
-    sets = texts.stored(_shingle_sets(docs, wanted, shingle), "paragraph_shingles")
+    sets = texts.stored(_shingle_sets(docs, wanted, shingle), f"{steps}/shingles")
 
     a, b = (sets.select(F.col("digest").alias(d), F.col("shingles").alias(s)) for d, s in (("digest", "a"), ("leader", "b")))
     led = shared.select("digest", "leader").where("digest != leader").distinct().join(a, "digest").join(b, "leader")
-    links = texts.stored(led.where(_alike("a", "b", similarity)).select("digest", "leader"), "paragraph_links")
-    classes = connected_components(links, "paragraph_classes").withColumnRenamed("node", "digest")
+    links = texts.stored(led.where(_alike("a", "b", similarity)).select("digest", "leader"), f"{steps}/links")
+    classes = connected_components(links, f"{steps}/classes").withColumnRenamed("node", "digest")
 
     members = shared.select("band", "digest").join(classes, "digest", "left").withColumn("class", F.coalesce("component", "digest"))
     mixed = members.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low != high")
     members = members.join(mixed.select("band"), "band").join(sets, "digest").select("band", "digest", "class", "shingles")
-    members = texts.stored(members, "paragraph_members")
+    members = texts.stored(members, f"{steps}/members")
     others = members.select("band", *(F.col(c).alias(f"other_{c}") for c in ("digest", "class", "shingles")))
     across = members.join(others, "band").where((F.col("class") < F.col("other_class")) & _alike("shingles", "other_shingles", similarity))
-    classes = connected_components(links.union(across.select("digest", "other_digest")), "paragraph_classes")
+    classes = connected_components(links.union(across.select("digest", "other_digest")), f"{steps}/classes")
 
     linked = contents.join(classes, contents.digest == classes.node, "left").select(
         "digest", "copies", "first", F.coalesce("component", "digest").alias("component")
     )
     firsts = linked.groupBy("component").agg(F.sum("copies").alias("copies"), F.min("first").alias("class"))
-    classes = linked.select("digest", "component").join(firsts.where("copies > 1"), "component").select("digest", "class")
-    classes = texts.stored(classes, "paragraph_copies")
+    return linked.select("digest", "component").join(firsts.where("copies > 1"), "component").select("digest", "class")
+
+
+def _classified(docs: DataFrame, min_words: int, shingle: int, similarity: float) -> DataFrame:
+    places = texts.stored(_paragraphs(docs, max(min_words, shingle), shingle, band_rows(similarity)), "paragraphs")
+    with storage.passing_steps(docs.sparkSession, "paragraph_steps") as steps:
+        classes = texts.stored(_classes(places, docs, shingle, similarity, steps), "paragraph_copies")
     same = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("position") == F.col("class.position"))
     overlaps = F.col("doc_id").eqNullSafe(F.col("class.doc_id")) & (F.col("start") < F.col("class.end"))
     columns = ["doc_id", "position", "start", "end", "n_words", "class", "kept"]

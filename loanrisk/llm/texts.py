@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +24,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     return storage.write_parquet(df, storage.new_run_dir(df.sparkSession, job))
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Let Spark delete a query's shuffle files as soon as its result is stored."""
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def in_fold(doc_id: Column, folds: int, fold: int) -> Column:
     """Whether a document belongs to one of ``folds`` parts, by the CRC-32 of its id; a null id belongs to none."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))

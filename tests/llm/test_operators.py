@@ -5,6 +5,7 @@ All texts, addresses and numbers are made up for these tests.
 
 import itertools
 import math
+import pathlib
 import random
 import re
 
@@ -17,6 +18,7 @@ from loanrisk.llm import (
     components, decontamination, host_reputation, language_id, language_model, near_duplicates, personal_data,
     quality_classifier, repeated_paragraphs, source_mix, vector_search,
 )
+from loanrisk.sources import storage
 
 SCHEMA = "doc_id long, text string, lang string, source string, leak string, spans string, mix string"
 
@@ -169,6 +171,15 @@ def test_repeated_paragraphs(spark):
     assert left == {**dict(enumerate(texts)), 5: f"\n{other}", 6: ""}
 
 
+def test_tables_for_comparing_paragraphs_are_removed(spark):
+    root = pathlib.Path(storage.shared_root(spark).removeprefix("file:")) / "loanrisk"
+    before = set(root.rglob("*.parquet"))
+    shared = _prose(60, 8, "abcdefghijklmnop")
+    assert repeated_paragraphs.repeated_paragraphs(_docs(spark, [shared, f"{shared} more"])).count() == 2
+    left = {path.relative_to(root).parts[0] for path in set(root.rglob("*.parquet")) - before}
+    assert left == {"paragraphs", "paragraph_copies", "passages"}
+
+
 def test_chains_of_edited_paragraphs_match_all_pairs(spark):
     rng, texts = random.Random(3), [_prose(90, s, "abcdefghijklmnop") for s in range(3)]
     for _ in range(60):
