@@ -20,8 +20,11 @@ from pyspark.sql import types as T
 
 from loanrisk.llm import texts
 from loanrisk.llm.components import connected_components
+from loanrisk.sources import storage
 
 SKETCH_BITS = 1024
+#: Bits that mark the texts to compare; every task gets them all (4 MB).
+MARKS = 1 << 25
 
 
 def shingle_set(text: str | None, size: int) -> np.ndarray:
@@ -136,17 +139,33 @@ def _close_pairs(cells: DataFrame, sets: DataFrame, percent: int, pivots: int) -
     return a.join(b, close).select(F.least("a.set_id", "b.set_id").alias("a"), F.greatest("a.set_id", "b.set_id").alias("b"))
 
 
+def _marked(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``doc_id``, ``text`` and ``text_key`` of all rows whose key is ``wanted``, and of few others.
+
+    One bit for each wanted key, of a fixed number of bits, goes to every task. So the other texts are never shuffled,
+    however many keys there are.
+    """
+    at = F.pmod("text_key", F.lit(MARKS)).cast("int")
+    block, bit = F.shiftright(at, 15), at.bitwiseAND(F.lit((1 << 15) - 1))  # a bitmap of Spark has 2^15 bits
+    marks = wanted.groupBy(block.alias("block")).agg(F.bitmap_construct_agg(bit.cast("long")).alias("marks"))
+    keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key")).withColumn("block", block)
+    byte = F.conv(F.hex(F.substring("marks", F.shiftright(bit, 3) + 1, F.lit(1))), 16, 10).cast("int")
+    marked = byte.bitwiseAND(F.pow(F.lit(2), bit % 8).cast("int")) != 0
+    return keyed.join(F.broadcast(marks), "block").where(marked).select("doc_id", "text", "text_key")
+
+
 def _linked(pairs: DataFrame, sets: DataFrame, docs: DataFrame, size: int, percent: int) -> DataFrame:
     """The ``pairs`` (a, b) whose shingles share ``percent`` of their union; only their texts are cut again."""
-    pairs = texts.stored(pairs.distinct(), "close_pairs")
-    ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = texts.stored(sets.join(ids, "set_id", "left_semi").select("set_id", "digest", F.col("doc_id").alias("of"), "text_key"), "compared_sets")
-    found = docs.select("doc_id", "text").join(wanted, (F.xxhash64("text") == F.col("text_key")) & F.col("doc_id").eqNullSafe(F.col("of")))
-    shingles = texts.stored(_shingles(found, size), "compared_shingles")
-    a, b = (shingles.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
-    shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
-    union = F.size("a_shingles") + F.size("b_shingles") - shared
-    return texts.stored(pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * union).select("a", "b"), "linked_pairs")
+    with storage.passing_steps(docs.sparkSession, "comparison_steps") as steps:
+        pairs = texts.stored(pairs.distinct(), f"{steps}/close_pairs")
+        ids = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+        wanted = texts.stored(sets.join(ids, "set_id", "left_semi").select("set_id", "digest", F.col("doc_id").alias("of"), "text_key"), f"{steps}/compared_sets")
+        found = _marked(docs, wanted).join(wanted, "text_key").where(F.col("doc_id").eqNullSafe(F.col("of")))
+        shingles = texts.stored(_shingles(found, size), f"{steps}/compared_shingles")
+        a, b = (shingles.select(F.col("set_id").alias(c), F.col("shingles").alias(f"{c}_shingles")) for c in "ab")
+        shared = F.size(F.array_intersect("a_shingles", "b_shingles"))
+        union = F.size("a_shingles") + F.size("b_shingles") - shared
+        return texts.stored(pairs.join(a, "a").join(b, "b").where(100 * shared >= percent * union).select("a", "b"), "linked_pairs")
 
 
 def similar_sets(sets: DataFrame, regions: DataFrame, percent: int, linked: Callable[[DataFrame], DataFrame],
@@ -203,6 +222,11 @@ def similar_documents(docs: DataFrame, size: int = 3, percent: int = 90, **optio
     sets are compared once. A null or empty text has no shingles and is linked with nothing. A row without an id
     belongs to the group of its text. Other columns of ``docs`` do not matter.
     """
+    with texts.shuffles_removed(docs.sparkSession):
+        return _grouped(docs, size, percent, **options)
+
+
+def _grouped(docs: DataFrame, size: int, percent: int, **options) -> DataFrame:
     rows = docs.select("doc_id", F.xxhash64("text").alias("text_key"), _described(F.col("text"), size, percent).alias("set"))
     rows = texts.stored(rows.select(F.monotonically_increasing_id().alias("row_id"), "doc_id", "text_key", "set.*"), "shingle_parts")
     groups = texts.stored(

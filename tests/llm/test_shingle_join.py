@@ -77,3 +77,10 @@ def test_parts_are_shared_by_linked_sets_and_hardly_by_others(percent):
         if n >= 60:
             others += bool(parts(a) & parts(np.concatenate([a[: n // 4], draw(n - n // 4)])))
     assert others <= (15 if percent == 90 else 150)
+
+
+def test_texts_that_are_not_compared_are_left_out_before_the_join(spark):
+    docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.concat(F.lit("text "), "id").alias("text"))
+    wanted = docs.where("doc_id % 30 = 0").select(F.xxhash64("text").alias("text_key"))
+    found = {r.doc_id for r in shingle_join._marked(docs, wanted).collect()}
+    assert found >= set(range(0, 3000, 30)) and len(found) < 110
